@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vercat.operators.ids import assign_ids
 from vercat.operators.periods import close_periods
+from vercat.session import materialize
 from vercat.plans import datasets as ds
 from vercat.plans.portals import ingest_portals, parse_location_files
 from vercat.plans.validation import record_rejects, with_record_errors
@@ -22,7 +23,13 @@ from vercat.sources.tables import Inputs
 class Catalog:
     """Versioned open-data catalog built from harvested records and portal seeds."""
 
-    def __init__(self, records: DataFrame, portals: DataFrame, platforms: DataFrame, location_files: DataFrame):
+    def __init__(self, records: DataFrame, portals: DataFrame, platforms: DataFrame, location_files: DataFrame,
+                 materialize_core: bool = True):
+        """``materialize_core`` writes the ingest core (first records, links,
+        closed periods, coverage shapes) to the checkpoint folder once, the way
+        an ingest job stores its tables, so that views with many branches read
+        it instead of re-deriving it per branch."""
+        self.materialize_core = materialize_core
         self.raw_records = records
         self.raw_portals = portals
         self.platform_list = platforms
@@ -37,6 +44,9 @@ class Catalog:
     def spark(self) -> SparkSession:
         return self.raw_records.sparkSession
 
+    def _core(self, df: DataFrame) -> DataFrame:
+        return materialize(df) if self.materialize_core else df
+
     # ------------------------------------------------------------ portal side
     @cached_property
     def _locations(self) -> tuple[DataFrame, DataFrame]:
@@ -86,17 +96,17 @@ class Catalog:
     @cached_property
     def first_records(self) -> DataFrame:
         """One row per version with the content of its first valid record."""
-        return ds.first_records(self.valid_records)
+        return self._core(ds.first_records(self.valid_records))
 
     @cached_property
     def links(self) -> DataFrame:
         """Portal links ``(identifier, portal_id)``."""
-        return ds.portal_links(self.valid_records)
+        return self._core(ds.portal_links(self.valid_records))
 
     @cached_property
     def periods(self) -> DataFrame:
         """Closed validity periods ``(identifier, version_period)``."""
-        return close_periods(self.first_records, self.links)
+        return self._core(close_periods(self.first_records, self.links))
 
     @cached_property
     def versions(self) -> DataFrame:
@@ -128,7 +138,7 @@ class Catalog:
 
     @cached_property
     def coverage_shapes(self) -> DataFrame:
-        return ds.coverage_shapes(self.first_records)
+        return self._core(ds.coverage_shapes(self.first_records))
 
     @cached_property
     def coverage_dictionary(self) -> DataFrame:

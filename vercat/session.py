@@ -13,6 +13,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     # Raw records may repeat object keys; the catalog accepts them as JSON.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
