@@ -7,11 +7,17 @@ Catalyst sees one plan from scan to result.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vercat.plans import reports, views
+from vercat.functions.geo import point_geojson
+from vercat.operators import ids
+from vercat.plans import analysis, history, quality, reports, validation, views
+from vercat.plans import datasets as ds
 from vercat.plans.catalog import Catalog
+from vercat.plans.portals import parse_location_files
 from vercat.sources.tables import Inputs
 
 
@@ -155,6 +161,126 @@ def dictionary_case_variants(spark: SparkSession, base: str) -> DataFrame:
     return reports.dictionary_case_variants(_cat(spark, base))
 
 
+
+# ------------------------------------------------------ checks and geometry
+
+def validate_dataset_records(spark: SparkSession, base: str) -> DataFrame:
+    """Records that cannot be stored, with every reason: ``seq, errors``."""
+    return _cat(spark, base).rejects
+
+
+def validate_portal_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    """Legacy snapshot rows that break the snapshot table's rules: ``id, errors``."""
+    inputs = Inputs(spark, base)
+    return validation.snapshot_errors(inputs.portal_snapshots, inputs.portals)
+
+
+def duplicate_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Repeated values in the key (first) column of every input table."""
+    inputs = Inputs(spark, base)
+    return quality.union_all([quality.check_unique(inputs.table(t), t, c) for t, c in quality.KEY_COLUMNS])
+
+
+def check_foreign_keys(spark: SparkSession, base: str) -> DataFrame:
+    """References between input tables that point at nothing."""
+    inputs = Inputs(spark, base)
+    portals = inputs.portals
+    locations, _ = parse_location_files(inputs.location_files)
+    return quality.union_all([
+        quality.dangling(inputs.dataset_records, "dataset_records", "portal_id", portals, "portal_id"),
+        quality.dangling(inputs.portal_snapshots, "portal_snapshots", "portal_id", portals, "portal_id"),
+        quality.dangling(inputs.api_usage, "api_usage", "api_id", inputs.report_apis, "id"),
+        quality.dangling(portals, "portals", "platform", inputs.platform_list, "name"),
+        quality.dangling(portals, "portals", "location_name", locations, "name"),
+        quality.dangling(inputs.portal_api_list, "portal_api_list", "portal_url", portals, "url"),
+    ])
+
+
+def fingerprint_records(spark: SparkSession, base: str) -> DataFrame:
+    """SHA-256 multihash of each record's raw text, one row per distinct seq."""
+    return quality.fingerprints(Inputs(spark, base).dataset_records)
+
+
+def normalize_geometries(spark: SparkSession, base: str) -> DataFrame:
+    """Each distinct coverage text as a typed 2-D MultiPolygon, or its error."""
+    return ds.normalize_geometries(Inputs(spark, base).dataset_records)
+
+
+def clean_coverages(spark: SparkSession, base: str) -> DataFrame:
+    """Shape key and validity of every parsed coverage text."""
+    normalized = ds.normalize_geometries(Inputs(spark, base).dataset_records)
+    return ds.clean_coverages(normalized).select("spatial", "shape_key", "status")
+
+
+def geometries_to_geojson(spark: SparkSession, base: str) -> DataFrame:
+    """Location points rendered as GeoJSON text with at most six decimals."""
+    locations, _ = parse_location_files(Inputs(spark, base).location_files)
+    point = F.when(F.col("lon").isNotNull() & F.col("lat").isNotNull(), F.array("lon", "lat"))
+    return locations.select("file_name", point_geojson(point).alias("geojson"))
+
+
+def upsert_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Each version with a coverage linked to its coverage dictionary entry."""
+    return _cat(spark, base).coverage_ids
+
+
+def assign_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Consecutive keys for the keyword dictionary, in code-point order, above 0."""
+    names = ds.dictionary(_cat(spark, base).keywords, "keyword")
+    return ids.assign_ids(names, ["keyword"], 0).select("keyword", "id")
+
+
+# ---------------------------------------------------------------- history
+
+def catalog_as_of(spark: SparkSession, base: str) -> DataFrame:
+    """Versions of every chain valid at 2020-01-01T00:00:00Z."""
+    return history.valid_at(_cat(spark, base), dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc))
+
+
+def portal_history_as_of(spark: SparkSession, base: str) -> DataFrame:
+    return history.portal_history_as_of(Inputs(spark, base).portal_snapshots)
+
+
+def portal_history_overlap(spark: SparkSession, base: str) -> DataFrame:
+    return history.portal_history_overlap(Inputs(spark, base).portal_snapshots)
+
+
+def portal_history_changes(spark: SparkSession, base: str) -> DataFrame:
+    return history.portal_history_changes(Inputs(spark, base).portal_snapshots)
+
+
+def portal_history_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    return history.portal_history_snapshot(_cat(spark, base))
+
+
+# -------------------------------------------------------------- diagnostics
+
+def version_chain_check(spark: SparkSession, base: str) -> DataFrame:
+    return analysis.version_chain_check(_cat(spark, base))
+
+
+def mirrored_datasets(spark: SparkSession, base: str) -> DataFrame:
+    return analysis.mirrored_datasets(_cat(spark, base))
+
+
+def mirror_clusters(spark: SparkSession, base: str) -> DataFrame:
+    return analysis.mirror_clusters(_cat(spark, base))
+
+
+def identifier_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    return analysis.identifier_conflicts(_cat(spark, base))
+
+
+def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
+    return analysis.late_arrivals(_cat(spark, base))
+
+
+def latest_disagreements(spark: SparkSession, base: str) -> DataFrame:
+    return analysis.latest_disagreements(_cat(spark, base))
+
+
+def portal_namesakes(spark: SparkSession, base: str) -> DataFrame:
+    return analysis.portal_namesakes(_cat(spark, base))
+
 __all__ = [name for name, value in dict(globals()).items()
            if callable(value) and not name.startswith("_") and getattr(value, "__module__", "") == __name__]
-del F

@@ -94,3 +94,14 @@ def portal_namesakes(cat: Catalog) -> DataFrame:
             .groupBy("name")
             .agg(F.sort_array(F.collect_list("portal_id")).alias("portal_ids"), F.count(F.lit(1)).alias("n"))
             .where(F.col("n") >= 2))
+
+
+# The same result in plain SQL over the raw tables, used to test the job
+# (catalog portals are the portal rows with a url).
+PORTAL_NAMESAKES_SQL = """
+SELECT name, list_sort(list(portal_id)) AS portal_ids, count(*) AS n
+FROM portals
+WHERE url IS NOT NULL AND name IS NOT NULL
+GROUP BY name
+HAVING count(*) >= 2
+"""

@@ -144,6 +144,18 @@ class Catalog:
     def coverage_dictionary(self) -> DataFrame:
         return ds.coverage_dictionary(self.coverage_shapes)
 
+    @cached_property
+    def coverage_entries(self) -> DataFrame:
+        """The coverage dictionary with ``id``, consecutive in order of first use."""
+        return assign_ids(self.coverage_dictionary, ["first_seq", "shape_key"])
+
+    @cached_property
+    def coverage_ids(self) -> DataFrame:
+        """``(identifier, coverage_id)`` for every version with a coverage."""
+        return (self.coverage_links.join(self.coverage_entries.select("shape_key", F.col("id").alias("coverage_id")),
+                                         "shape_key")
+                .select("identifier", "coverage_id"))
+
     @cached_property
     def coverage_links(self) -> DataFrame:
         """``(identifier, shape_key)``."""

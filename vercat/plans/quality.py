@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vercat.functions.hashing import sha256_multihash
+
 # The key column checked in each input table (its first column).
 KEY_COLUMNS = [
     ("platform_list", "name"),
@@ -43,3 +45,20 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def fingerprints(records: DataFrame) -> DataFrame:
+    """``seq, fingerprint``: the SHA-256 multihash of each distinct seq's raw text."""
+    return (records.select("seq", "raw").dropDuplicates(["seq"])
+            .select("seq", sha256_multihash(F.col("raw")).alias("fingerprint")))
+
+
+# The same results in plain SQL over the raw tables, used to test the jobs.
+FINGERPRINT_RECORDS_SQL = """
+SELECT DISTINCT seq, '1220' || sha256(raw) AS fingerprint FROM dataset_records
+"""
+
+DUPLICATE_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{column}' AS column_name, CAST({column} AS VARCHAR) AS key_value, "
+    f"count(*) AS n FROM {table} WHERE {column} IS NOT NULL GROUP BY {column} HAVING count(*) > 1"
+    for table, column in KEY_COLUMNS)

@@ -121,3 +121,12 @@ def dictionary_case_variants(cat: Catalog) -> DataFrame:
                    .select(F.lit(dictionary).alias("dictionary"), "label", "variants", "n"))
         out = grouped if out is None else out.unionByName(grouped)
     return out
+
+
+# The same result in plain SQL over the raw tables, used to test the job.
+API_USAGE_SUMMARY_SQL = """
+SELECT u.api_id AS id, r.name, count(*) AS usage_count, max(u.time) AS last_used
+FROM api_usage u
+LEFT JOIN (SELECT id, any_value(name) AS name FROM report_apis GROUP BY id) r ON r.id = u.api_id
+GROUP BY u.api_id, r.name
+"""
