@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vercat.functions.geo import point_geojson
 from vercat.operators import ids
-from vercat.plans import analysis, history, quality, reports, validation, views
+from vercat.plans import analysis, history, quality, reports, search, validation, views
 from vercat.plans import datasets as ds
 from vercat.plans.catalog import Catalog
 from vercat.plans.portals import parse_location_files
@@ -282,5 +282,31 @@ def latest_disagreements(spark: SparkSession, base: str) -> DataFrame:
 def portal_namesakes(spark: SparkSession, base: str) -> DataFrame:
     return analysis.portal_namesakes(_cat(spark, base))
 
+
+# ----------------------------------------------------------------- search
+
+def search_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Weighted English term vector of every latest document."""
+    return search.search_vectors(_cat(spark, base))
+
+
+def search_postings(spark: SparkSession, base: str) -> DataFrame:
+    """The inverted index: one posting per lexeme, identifier and weight."""
+    return search.search_postings(search.search_vectors(_cat(spark, base)))
+
+
+def search_datasets(spark: SparkSession, base: str) -> DataFrame:
+    """The ten best matching datasets of every search request."""
+    cat = _cat(spark, base)
+    postings = search.search_postings(search.search_vectors(cat))
+    return search.search_datasets(Inputs(spark, base).search_requests, postings)
+
+
+def search_with_facets(spark: SparkSession, base: str) -> DataFrame:
+    """Per search request, how many matching datasets carry each theme."""
+    cat = _cat(spark, base)
+    postings = search.search_postings(search.search_vectors(cat))
+    return search.search_with_facets(Inputs(spark, base).search_requests, postings, cat.themes)
+
 __all__ = [name for name, value in dict(globals()).items()
            if callable(value) and not name.startswith("_") and getattr(value, "__module__", "") == __name__]
