@@ -18,6 +18,7 @@ from vercat.plans import analysis, history, quality, reports, search, validation
 from vercat.plans import datasets as ds
 from vercat.plans.catalog import Catalog
 from vercat.plans.portals import parse_location_files
+from vercat.session import materialize
 from vercat.sources.tables import Inputs
 
 
@@ -295,18 +296,21 @@ def search_postings(spark: SparkSession, base: str) -> DataFrame:
     return search.search_postings(search.search_vectors(_cat(spark, base)))
 
 
+def _stored_postings(cat: Catalog) -> DataFrame:
+    """The inverted index, built once and stored, as a search service reads it."""
+    return materialize(search.search_postings(search.search_vectors(cat)))
+
+
 def search_datasets(spark: SparkSession, base: str) -> DataFrame:
     """The ten best matching datasets of every search request."""
     cat = _cat(spark, base)
-    postings = search.search_postings(search.search_vectors(cat))
-    return search.search_datasets(Inputs(spark, base).search_requests, postings)
+    return search.search_datasets(Inputs(spark, base).search_requests, _stored_postings(cat))
 
 
 def search_with_facets(spark: SparkSession, base: str) -> DataFrame:
     """Per search request, how many matching datasets carry each theme."""
     cat = _cat(spark, base)
-    postings = search.search_postings(search.search_vectors(cat))
-    return search.search_with_facets(Inputs(spark, base).search_requests, postings, cat.themes)
+    return search.search_with_facets(Inputs(spark, base).search_requests, _stored_postings(cat), cat.themes)
 
 __all__ = [name for name, value in dict(globals()).items()
            if callable(value) and not name.startswith("_") and getattr(value, "__module__", "") == __name__]

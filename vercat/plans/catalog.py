@@ -81,8 +81,8 @@ class Catalog:
     # ----------------------------------------------------------- dataset side
     @cached_property
     def checked_records(self) -> DataFrame:
-        """Raw records with their ``errors`` list."""
-        return with_record_errors(self.raw_records, self.portal.select("portal_id"))
+        """Raw records with their ``errors`` list, validated once and stored."""
+        return self._core(with_record_errors(self.raw_records, self.portal.select("portal_id")))
 
     @property
     def valid_records(self) -> DataFrame:
