@@ -18,7 +18,8 @@ from vercat.plans import analysis, history, quality, reports, search, validation
 from vercat.plans import datasets as ds
 from vercat.plans.catalog import Catalog
 from vercat.plans.portals import parse_location_files
-from vercat.session import materialize
+from vercat.session import materialize, scratch_dir
+from vercat.sinks.export import export_json_lines
 from vercat.sources.tables import Inputs
 
 
@@ -312,5 +313,23 @@ def search_with_facets(spark: SparkSession, base: str) -> DataFrame:
     cat = _cat(spark, base)
     return search.search_with_facets(Inputs(spark, base).search_requests, _stored_postings(cat), cat.themes)
 
+
+# ------------------------------------------------------------------ sinks
+
+def export_documents(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write the latest documents as JSON lines to ``out`` (a new folder); return what was written."""
+    docs = views.latest_dataset_documents(_cat(spark, base))
+    return export_json_lines(docs, ["portal", "identifier"], out or scratch_dir(spark, "documents-json"))
+
+
+def materialize_views(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Store latest_by_modified, portal_summary and search_vectors under ``out``, in that order."""
+    cat = _cat(spark, base)
+    return views.materialize_views([
+        ("latest_by_modified", views.latest_by_modified(cat)),
+        ("portal_summary", views.portal_summary(cat)),
+        ("search_vectors", search.search_vectors(cat)),
+    ], out or scratch_dir(spark, "views"))
+
 __all__ = [name for name, value in dict(globals()).items()
            if callable(value) and not name.startswith("_") and getattr(value, "__module__", "") == __name__]

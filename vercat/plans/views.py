@@ -173,3 +173,22 @@ def portal_summary(cat: Catalog) -> DataFrame:
             .select("portal_id", "name", "url", "description", "dataset_count", "modified", "platform",
                     F.col("location_name").alias("region"),
                     point_geojson(F.col("location_point")).alias("location")))
+
+
+def materialize_views(named_views: list[tuple[str, DataFrame]], out: str) -> DataFrame:
+    """Store each ``(name, view)`` in order under ``out``, replacing it atomically.
+
+    Each view goes to a new generation folder and is published by its marker
+    before the next view is written, so a view is stored after the views it
+    depends on. Returns ``view_name, row_count`` counted from what was written.
+    """
+    from vercat.sinks.publish import new_generation, publish, table_path, write_table
+
+    spark = named_views[0][1].sparkSession
+    counts = []
+    for name, view in named_views:
+        generation = new_generation(spark)
+        write_table(view, out, name, generation)
+        publish(spark, out, name, generation)
+        counts.append((name, spark.read.parquet(table_path(out, name, generation)).count()))
+    return spark.createDataFrame(counts, "view_name string, row_count bigint")
