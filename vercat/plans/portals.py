@@ -38,7 +38,8 @@ def parse_location_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return locations, bad
 
 
-def ingest_portals(portals: DataFrame, platforms: DataFrame, locations: DataFrame) -> dict[str, DataFrame]:
+def ingest_portals(portals: DataFrame, platforms: DataFrame, locations: DataFrame,
+                   created_before: DataFrame | None = None) -> dict[str, DataFrame]:
     """Append portal records, resolving platform and location by exact name.
 
     ``portals`` are portal records (``portal_id`` is arrival order),
@@ -48,6 +49,10 @@ def ingest_portals(portals: DataFrame, platforms: DataFrame, locations: DataFram
     reuse; a point without a name gives an unnamed location of its own.
     Records with a null url are rejected. Portals are never deduplicated.
 
+    ``created_before`` (``name, point``) holds locations that earlier portal
+    records created, for ingesting in several batches; they resolve like
+    loaded ones.
+
     Returns ``portal`` (``portal_id, name, url, description, platform,
     location_name, location_point``), ``created_locations`` (``name, point,
     portal_id`` of the creating record) and ``rejects`` (``portal_id, reason``).
@@ -58,7 +63,13 @@ def ingest_portals(portals: DataFrame, platforms: DataFrame, locations: DataFram
     known_platforms = platforms.select(F.col("name").alias("_platform")).dropDuplicates()
     loaded = (locations.where(F.col("name").isNotNull())
               .groupBy(F.col("name").alias("_loaded_name"))
-              .agg(F.min_by(F.struct("lon", "lat"), "file_name").alias("_lp")))
+              .agg(F.min_by(F.struct("lon", "lat"), "file_name").alias("_lp"))
+              .select("_loaded_name", F.when(F.col("_lp.lon").isNotNull() & F.col("_lp.lat").isNotNull(),
+                                             F.array(F.col("_lp.lon"), F.col("_lp.lat"))).alias("_lp")))
+    if created_before is not None:
+        earlier = (created_before.where(F.col("name").isNotNull())
+                   .select(F.col("name").alias("_loaded_name"), F.col("point").alias("_lp")))
+        loaded = loaded.unionByName(earlier.join(loaded.select("_loaded_name"), "_loaded_name", "left_anti"))
 
     staged = accepted.withColumn("_point", parse_point(F.col("location")))
     creators = (staged.where(F.col("location_name").isNotNull() & F.col("_point").isNotNull())
@@ -72,8 +83,7 @@ def ingest_portals(portals: DataFrame, platforms: DataFrame, locations: DataFram
                 .join(creators, F.col("location_name") == F.col("_created_name"), "left"))
     loaded_hit = F.col("_loaded_name").isNotNull()
     created_hit = ~loaded_hit & F.col("_creator").isNotNull() & (F.col("_creator") <= F.col("portal_id"))
-    lp = F.col("_lp")
-    point = (F.when(loaded_hit, F.when(lp["lon"].isNotNull() & lp["lat"].isNotNull(), F.array(lp["lon"], lp["lat"])))
+    point = (F.when(loaded_hit, F.col("_lp"))
              .when(created_hit, F.col("_cpoint"))
              .when(F.col("location_name").isNull(), F.col("_point")))
     portal = resolved.select(
