@@ -37,8 +37,9 @@ VECTOR_ENTRY = "struct<lexeme:string,pos:int,weight:string>"
 stem_words = F.pandas_udf(stem_series, T.StringType())
 
 
-def _stop_words() -> Column:
-    return F.array(*[F.lit(w) for w in sorted(STOP_WORDS)])
+def is_stop_word(word: Column) -> Column:
+    """True for the English stop words (planned as a hash-set lookup)."""
+    return word.isin(*sorted(STOP_WORDS))
 
 
 def words(text: Column) -> Column:
@@ -48,10 +49,9 @@ def words(text: Column) -> Column:
 
 def _kept(tokens: Column, offset: Column, weight: str) -> Column:
     """``array<struct<word, pos, weight>>`` of the non-stop words, positions shifted."""
-    stops = _stop_words()
     entries = F.transform(tokens, lambda w, i: F.struct(
         w.alias("word"), (i + 1 + offset).cast("int").alias("pos"), F.lit(weight).alias("weight")))
-    return F.filter(entries, lambda e: ~F.array_contains(stops, e["word"]))
+    return F.filter(entries, lambda e: ~is_stop_word(e["word"]))
 
 
 def _last_pos(entries: Column, offset: Column) -> Column:
@@ -144,8 +144,7 @@ def search_postings(vectors: DataFrame) -> DataFrame:
 
 def query_terms(requests: DataFrame) -> DataFrame:
     """``request_id, terms``: the sorted distinct lexemes of each query with at least one."""
-    staged = requests.select("request_id", F.filter(words(F.col("query")),
-                                                    lambda w: ~F.array_contains(_stop_words(), w)).alias("_w"))
+    staged = requests.select("request_id", F.filter(words(F.col("query")), lambda w: ~is_stop_word(w)).alias("_w"))
     rows = staged.select("request_id", F.explode("_w").alias("word"))
     lexemes = rows.join(lexicon(rows), "word").select("request_id", "lexeme")
     return lexemes.groupBy("request_id").agg(F.sort_array(F.collect_set("lexeme")).alias("terms"))
@@ -159,26 +158,33 @@ def _weight_score() -> Column:
     return expr.otherwise(F.lit(0))
 
 
+def lexeme_scores(postings: DataFrame) -> DataFrame:
+    """``lexeme, identifier, score``: the weighted count of each lexeme in each identifier."""
+    return (postings.groupBy("lexeme", "identifier")
+            .agg(F.sum(F.col("tf") * _weight_score()).cast("long").alias("score")))
+
+
 def term_set_matches(term_sets: DataFrame, postings: DataFrame) -> DataFrame:
     """``terms, identifier, score`` for every identifier holding every term of a set.
 
-    Each set first takes the postings of its rarest term as candidates; the
-    candidates are then checked against the postings of all its terms with an
-    equi-join on ``(identifier, lexeme)``.
+    Postings are first summed to one weighted score per (lexeme, identifier).
+    Each set takes the identifiers of its rarest term as candidates; the
+    candidates are then checked against all its terms with an equi-join on
+    ``(identifier, lexeme)``, which yields at most one row per term.
     """
-    doc_freq = postings.groupBy("lexeme").agg(F.countDistinct("identifier").alias("_df"))
+    scores = lexeme_scores(postings)
+    doc_freq = scores.groupBy("lexeme").agg(F.count(F.lit(1)).alias("_df"))
     members = term_sets.select("terms", F.explode("terms").alias("lexeme"))
-    known = members.join(doc_freq, "lexeme", "left")
-    rarest = (known.groupBy("terms")
+    rarest = (members.join(doc_freq, "lexeme", "left")
+              .groupBy("terms")
               .agg(F.min_by("lexeme", F.struct(F.coalesce("_df", F.lit(0)), "lexeme")).alias("_rare"),
                    F.min(F.coalesce("_df", F.lit(0))).alias("_min_df"))
               .where(F.col("_min_df") > 0))
-    candidates = (rarest.join(postings.select(F.col("lexeme").alias("_rare"), "identifier"), "_rare")
-                  .select("terms", "identifier").distinct())
+    candidates = rarest.join(scores.select(F.col("lexeme").alias("_rare"), "identifier"), "_rare")
     checks = candidates.select("terms", "identifier", F.explode("terms").alias("lexeme"))
-    scored = (checks.join(postings, ["identifier", "lexeme"])
+    scored = (checks.join(scores, ["identifier", "lexeme"])
               .groupBy("terms", "identifier")
-              .agg(F.countDistinct("lexeme").alias("_hits"), F.sum(F.col("tf") * _weight_score()).alias("score")))
+              .agg(F.count(F.lit(1)).alias("_hits"), F.sum("score").alias("score")))
     return (scored.where(F.col("_hits") == F.size("terms"))
             .select("terms", "identifier", F.col("score").cast("long").alias("score")))
 
