@@ -86,3 +86,17 @@ def test_connected_components_without_all_pairs(spark):
     comps = connected_components(star_edges(df, "grp", "node"))
     got = {r["node"]: r["component"] for r in comps.collect()}
     assert got == {3: 3, 5: 3, 9: 3, 7: 7, 8: 7}
+
+
+def test_previous_values_across_partitions_with_a_hot_key(spark):
+    from vercat.operators.sequence import previous_values
+    # Key 1 holds most rows, so it is cut across many partitions; key None is a group too.
+    rows = [(1, i, i * 10) for i in range(200)] + [(2, 5, 1), (2, 3, 2), (None, 1, 7), (None, 2, 8), (3, None, 4),
+                                                    (3, 0, 5)]
+    df = spark.createDataFrame(rows, "k long, t long, v long")
+    for parts in (1, 4, 13):
+        got = {(r["k"], r["t"]): r["previous_v"]
+               for r in previous_values(df, ["k"], [F.col("t")], ["v"], num_partitions=parts).collect()}
+        expected = {(1, i): (None if i == 0 else (i - 1) * 10) for i in range(200)}
+        expected.update({(2, 3): None, (2, 5): 2, (None, 1): None, (None, 2): 7, (3, None): None, (3, 0): 4})
+        assert got == expected

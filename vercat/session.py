@@ -47,8 +47,9 @@ def prepare(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local run or a test) a fresh folder is made
-    and registered, so lineage can still be cut.
+    When the session names none, a local run (or a test) gets a fresh local
+    folder so lineage can still be cut; on a cluster that is an error, since
+    executors cannot share a machine-local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -58,6 +59,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="vercat-checkpoint-"))
     return sc.getCheckpointDir()
 
