@@ -68,3 +68,10 @@ def test_reports_merge_case_variants_and_keep_null_groups(spark):
     assert publishers == [(None, None, 2), (" city", " City", 1), ("City", "City", 1)]
     summary = {r["portal_id"]: (r["dataset_count"], r["region"]) for r in views.portal_summary(cat).collect()}
     assert summary == {10: (1, "Town"), 20: (2, None), 30: (None, "Newtown")}
+
+
+def test_late_arrivals_count_earlier_arrivals_with_later_modified(spark):
+    from vercat.plans import analysis
+    got = rows(analysis.late_arrivals(small_catalog(spark)), "portal_id", "portal_dataset_id", "identifier",
+               "modified", "newer_versions")
+    assert got == [(10, "ds-a", "A3", ts(5), 1)]

@@ -1,0 +1,54 @@
+"""Per-group order statistics used inside ``applyInPandas``.
+
+Python workers receive this module by value with the function that uses it,
+so the package need not be installed where the executors run.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+
+
+def earlier_greater_counts(arrival: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """For each row, how many rows arrived earlier (lower ``arrival``) with a strictly greater ``value``.
+
+    A Fenwick tree over the ranks of ``value`` gives O(n log n) time and O(n)
+    memory; arrivals must be distinct.
+    """
+    n = len(arrival)
+    order = np.argsort(arrival, kind="stable")
+    ranks = np.searchsorted(np.unique(value), value) + 1
+    size = int(ranks.max()) if n else 0
+    tree = np.zeros(size + 1, dtype=np.int64)
+    out = np.zeros(n, dtype=np.int64)
+    seen = 0
+    for i in order:
+        r = int(ranks[i])
+        not_greater, j = 0, r
+        while j > 0:
+            not_greater += tree[j]
+            j -= j & -j
+        out[i] = seen - not_greater
+        j = r
+        while j <= size:
+            tree[j] += 1
+            j += j & -j
+        seen += 1
+    return out
+
+
+def late_arrival_counts(chain: pd.DataFrame) -> pd.DataFrame:
+    """``applyInPandas`` body: add ``newer_versions`` to one chain's rows.
+
+    ``first_seq`` is the arrival order and ``modified`` is compared as
+    microseconds since the epoch.
+    """
+    counts = earlier_greater_counts(chain["first_seq"].to_numpy(), chain["modified_us"].to_numpy())
+    return chain.assign(newer_versions=counts)
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vercat.functions.order_stats import late_arrival_counts
 from vercat.operators.graph import connected_components, star_edges
 from vercat.operators.periods import chain_window
 from vercat.plans.catalog import Catalog
@@ -66,17 +67,17 @@ def identifier_conflicts(cat: Catalog) -> DataFrame:
 def late_arrivals(cat: Catalog) -> DataFrame:
     """Versions that arrived after a newer version (strictly later modified) of their chain.
 
-    Rows of a chain are ordered by arrival (``first_seq``); each row counts the
-    earlier arrivals with a later ``modified``. The window holds one chain, i.e.
-    one dataset's versions on one portal.
+    For each (chain, version), counts the chain's versions with a lower
+    ``first_seq`` and a strictly later ``modified``. The count runs per chain
+    in ``applyInPandas`` with a Fenwick tree, in O(n log n) time and O(n)
+    memory for a chain of n versions; a chain is one dataset on one portal.
     """
-    w = (Window.partitionBy("portal_dataset_id", "portal_id").orderBy("first_seq")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    earlier = F.collect_list("modified").over(w)
-    rows = chain_rows(cat).withColumn("_earlier", earlier)
-    newer = F.size(F.filter("_earlier", lambda m: m > F.col("modified")))
-    return (rows.withColumn("newer_versions", newer.cast("long"))
-            .where(F.col("newer_versions") > 0)
+    rows = chain_rows(cat).select("portal_id", "portal_dataset_id", "identifier", "first_seq", "modified",
+                                  F.unix_micros("modified").alias("modified_us"))
+    schema = ("portal_id bigint, portal_dataset_id string, identifier string, first_seq bigint, "
+              "modified timestamp, modified_us bigint, newer_versions bigint")
+    counted = rows.groupBy("portal_id", "portal_dataset_id").applyInPandas(late_arrival_counts, schema)
+    return (counted.where(F.col("newer_versions") > 0)
             .select("portal_id", "portal_dataset_id", "identifier", "modified", "newer_versions"))
 
 
