@@ -75,3 +75,44 @@ def test_late_arrivals_count_earlier_arrivals_with_later_modified(spark):
     got = rows(analysis.late_arrivals(small_catalog(spark)), "portal_id", "portal_dataset_id", "identifier",
                "modified", "newer_versions")
     assert got == [(10, "ds-a", "A3", ts(5), 1)]
+
+
+def test_snapshot_rules(spark):
+    from vercat.plans.validation import snapshot_errors
+    from vercat.schemas import PORTAL_SNAPSHOT
+    # Made-up legacy snapshot rows, one per rule, plus rows that must pass.
+    snaps = [
+        (1, 10, (ts(0), ts(5)), 3, ['{"name": "a", "count": 1}', '"bare"'], [], None),
+        (2, 10, None, None, None, None, None),
+        (3, 99, (ts(5), ts(1)), 1, [], [], []),
+        (4, None, (ts(5), ts(5)), 1, ["{'bad': 1}"], [], ['{"name": "p"} extra']),
+        (5, 10, (None, None), 0, [], ["[1, 2]"], []),
+    ]
+    df = spark.createDataFrame(snaps, PORTAL_SNAPSHOT)
+    portals = spark.createDataFrame([(10,)], "portal_id long")
+    got = rows(snapshot_errors(df, portals), "id", "errors")
+    assert got == [(2, ["missing_dataset_count", "missing_period"]), (3, ["bad_period", "unknown_portal"]),
+                   (4, ["bad_element"])]
+
+
+def test_portal_ingest_creates_locations_for_later_rows(spark):
+    from vercat.plans.portals import ingest_portals, parse_location_files
+    from vercat.schemas import LOCATION_FILE, PORTAL_RECORD
+    point = '{"type": "Point", "coordinates": [%s]}'
+    portals = [
+        (1, "A", "https://a/", "", "P", "Known", None),
+        (2, "B", "https://b/", None, "p", "New Place", point % "1, 2, 3"),
+        (3, "C", "https://c/", None, None, "New Place", point % "9, 9"),
+        (4, "D", "https://d/", None, None, None, point % "4, 5"),
+        (5, "E", None, None, None, "Known", None),
+        (6, "F", "https://f/", None, None, "Nowhere", None),
+    ]
+    files = [("Known.geojson", '{"type":"FeatureCollection","features":[{"type":"Feature","geometry":'
+                               '{"type":"Point","coordinates":[7,8]},"properties":{"name":"Known"}}]}')]
+    locations, _ = parse_location_files(spark.createDataFrame(files, LOCATION_FILE))
+    result = ingest_portals(spark.createDataFrame(portals, PORTAL_RECORD),
+                            spark.createDataFrame([("P", "https://p/")], "name string, url string"), locations)
+    got = {r["portal_id"]: (r["platform"], r["location_name"], r["location_point"]) for r in result["portal"].collect()}
+    assert got == {1: ("P", "Known", [7.0, 8.0]), 2: (None, "New Place", [1.0, 2.0]),
+                   3: (None, "New Place", [1.0, 2.0]), 4: (None, None, [4.0, 5.0]), 6: (None, None, None)}
+    assert rows(result["rejects"], "portal_id", "reason") == [(5, "missing_url")]

@@ -82,7 +82,8 @@ class Catalog:
     @cached_property
     def checked_records(self) -> DataFrame:
         """Raw records with their ``errors`` list, validated once and stored."""
-        return self._core(with_record_errors(self.raw_records, self.portal.select("portal_id")))
+        catalog_portals = self.raw_portals.where(F.col("url").isNotNull()).select("portal_id")
+        return self._core(with_record_errors(self.raw_records, catalog_portals))
 
     @property
     def valid_records(self) -> DataFrame:
