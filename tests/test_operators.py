@@ -100,3 +100,16 @@ def test_previous_values_across_partitions_with_a_hot_key(spark):
         expected = {(1, i): (None if i == 0 else (i - 1) * 10) for i in range(200)}
         expected.update({(2, 3): None, (2, 5): 2, (None, 1): None, (None, 2): 7, (3, None): None, (3, 0): 4})
         assert got == expected
+
+
+def test_next_values_across_partitions_with_a_hot_key(spark):
+    from vercat.operators.sequence import next_values
+    rows = [(1, i, i * 10) for i in range(200)] + [(2, 5, 1), (2, 3, 2), (None, 1, 7), (None, 2, 8), (3, None, 4),
+                                                    (3, 0, 5)]
+    df = spark.createDataFrame(rows, "k long, t long, v long")
+    for parts in (1, 4, 13):
+        got = {(r["k"], r["t"]): r["next_v"]
+               for r in next_values(df, ["k"], [F.col("t")], ["v"], num_partitions=parts).collect()}
+        expected = {(1, i): (None if i == 199 else (i + 1) * 10) for i in range(200)}
+        expected.update({(2, 3): 1, (2, 5): None, (None, 1): 8, (None, 2): None, (3, None): 5, (3, 0): None})
+        assert got == expected

@@ -6,9 +6,11 @@ bound is unbounded, and ``lower == upper`` is an empty period.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vercat.operators.sequence import next_values
+
 
 def contains(period: Column, t: Column) -> Column:
     """True when the half-open period contains instant ``t``; empty periods contain nothing."""
@@ -27,22 +29,6 @@ def overlaps(period: Column, lower: Column, upper: Column) -> Column:
     return nonempty & (lo.isNull() | (lo < upper)) & (hi.isNull() | (lower < hi))
 
 
-def chain_members(versions: DataFrame, links: DataFrame, chain_key: str = "portal_dataset_id",
-                  member_key: str = "identifier", link_key: str = "portal_id") -> DataFrame:
-    """Rows (chain_key, link_key, member columns...) of every version on every linked portal."""
-    return versions.join(links, member_key)
-
-
-def chain_window(chain_key: str = "portal_dataset_id", link_key: str = "portal_id",
-                 order: tuple[str, ...] = ("modified", "version", "identifier")) -> Window:
-    """Chain order: partition by dataset chain, ordered by modified, version, identifier.
-
-    A chain is one dataset on one portal, so a partition holds one dataset's
-    versions; the hot portal is spread over its many chains.
-    """
-    return Window.partitionBy(chain_key, link_key).orderBy(*order)
-
-
 def close_periods(versions: DataFrame, links: DataFrame) -> DataFrame:
     """Final ``version_period`` of each version: ``(identifier, version_period)``.
 
@@ -52,13 +38,15 @@ def close_periods(versions: DataFrame, links: DataFrame) -> DataFrame:
     order; a version's upper bound becomes the smallest successor ``modified``
     over all its chains, raised to the lower bound if below it. Versions with
     no successor (or no portal) keep the supplied upper bound. The result
-    depends only on the final set of rows, never on arrival order.
+    depends only on the final set of rows, never on arrival order. Successors
+    come from ``next_values``, so one chain with very many versions is still
+    split across tasks.
     """
     members = versions.select("identifier", "portal_dataset_id", "modified", "version").join(links, "identifier")
-    successor = (members
-                 .withColumn("_next", F.lead("modified").over(chain_window()))
+    successor = (next_values(members, ["portal_dataset_id", "portal_id"],
+                             [F.col("modified"), F.col("version"), F.col("identifier")], ["modified"])
                  .groupBy("identifier")
-                 .agg(F.min("_next").alias("_next")))
+                 .agg(F.min("next_modified").alias("_next")))
     lower = F.col("version_period.lower")
     upper = F.when(F.col("_next").isNotNull(), F.greatest(F.col("_next"), lower)).otherwise(F.col("version_period.upper"))
     return (versions.select("identifier", "version_period")

@@ -27,31 +27,49 @@ def previous_values(df: DataFrame, keys: list[str], order: list[Column], columns
     must be a total order within each group. Null keys form groups of their
     own, compared null-safely.
     """
+    return _neighbour_values(df, keys, order, columns, prefix, num_partitions, following=False)
+
+
+def next_values(df: DataFrame, keys: list[str], order: list[Column], columns: list[str],
+                prefix: str = "next_", num_partitions: int | None = None) -> DataFrame:
+    """Add ``<prefix><col>``: the value on the next row of the same ``keys`` group
+    (null on a group's last row); see ``previous_values``."""
+    return _neighbour_values(df, keys, order, columns, prefix, num_partitions, following=True)
+
+
+def _neighbour_values(df: DataFrame, keys: list[str], order: list[Column], columns: list[str], prefix: str,
+                      num_partitions: int | None, following: bool) -> DataFrame:
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order_cols = [o.alias(f"_o{i}") for i, o in enumerate(order)]
-    staged = df.select("*", *order_cols)
-    ordering = [F.col(f"_o{i}").asc_nulls_first() for i in range(len(order))]
+    order_names = [f"_o{i}" for i in range(len(order))]
+    staged = df.select("*", *[o.alias(name) for o, name in zip(order, order_names)])
+    ordering = [F.col(name).asc_nulls_first() for name in order_names]
     sort_cols = [F.col(k).asc_nulls_first() for k in keys] + ordering
     laid = materialize(staged.repartitionByRange(n, *sort_cols).withColumn("_part", F.spark_partition_id()))
 
+    # Within each (partition, key) chunk: the neighbour row, and whether this row is the chunk's edge.
     chunk = Window.partitionBy("_part", *keys).orderBy(*ordering)
-    local = laid.select("*", F.row_number().over(chunk).alias("_rn"),
-                        *[F.lag(c).over(chunk).alias(f"{prefix}{c}") for c in columns])
+    edge_order = ([F.col(name).desc_nulls_last() for name in order_names] if following else ordering)
+    edge = Window.partitionBy("_part", *keys).orderBy(*edge_order)
+    shift = F.lead if following else F.lag
+    local = laid.select("*", F.row_number().over(edge).alias("_edge"),
+                        *[shift(c).over(chunk).alias(f"{prefix}{c}") for c in columns])
 
-    # The last row of every partition, carried to the next partition that has rows.
-    position = F.struct(*[F.col(k) for k in keys], *[F.col(f"_o{i}") for i in range(len(order))])
+    # Each partition's first (or last) row, carried to the previous (or next) non-empty partition.
+    position = F.struct(*[F.col(k) for k in keys], *[F.col(name) for name in order_names])
     payload = F.struct(*[F.col(k).alias(f"_k_{k}") for k in keys], *[F.col(c).alias(f"_v_{c}") for c in columns])
-    last = laid.groupBy("_part").agg(F.max_by(payload, position).alias("_last"))
-    carried = last.select("_part", F.lag("_last").over(Window.orderBy("_part")).alias("_prev"))
+    pick = F.min_by if following else F.max_by
+    ends = laid.groupBy("_part").agg(pick(payload, position).alias("_end"))
+    carry = F.lead if following else F.lag
+    carried = ends.select("_part", carry("_end").over(Window.orderBy("_part")).alias("_other"))
 
     joined = local.join(F.broadcast(carried), "_part", "left")
     same_key = F.lit(True)
     for k in keys:
-        same_key = same_key & F.col(f"_prev._k_{k}").eqNullSafe(F.col(k))
-    boundary = (F.col("_rn") == 1) & F.col("_prev").isNotNull() & same_key
+        same_key = same_key & F.col(f"_other._k_{k}").eqNullSafe(F.col(k))
+    boundary = (F.col("_edge") == 1) & F.col("_other").isNotNull() & same_key
     out = joined
     for c in columns:
         out = out.withColumn(f"{prefix}{c}",
-                             F.when(boundary, F.col(f"_prev._v_{c}")).otherwise(F.col(f"{prefix}{c}")))
-    return out.drop("_part", "_rn", "_prev", *[f"_o{i}" for i in range(len(order))])
+                             F.when(boundary, F.col(f"_other._v_{c}")).otherwise(F.col(f"{prefix}{c}")))
+    return out.drop("_part", "_edge", "_other", *order_names)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vercat.functions.order_stats import late_arrival_counts
 from vercat.operators.graph import connected_components, star_edges
-from vercat.operators.periods import chain_window
+from vercat.operators.sequence import next_values
 from vercat.plans.catalog import Catalog
 from vercat.plans.datasets import CONTENT_COLUMNS
 
@@ -19,16 +19,19 @@ def chain_rows(cat: Catalog) -> DataFrame:
 
 
 def version_chain_check(cat: Catalog) -> DataFrame:
-    """Gaps and overlaps between consecutive versions' closed periods in each chain."""
-    w = chain_window()
-    rows = (chain_rows(cat)
-            .withColumn("next_identifier", F.lead("identifier").over(w))
-            .withColumn("_next_lower", F.lead("version_period.lower").over(w))
-            .where(F.col("next_identifier").isNotNull()))
-    upper, nxt = F.col("version_period.upper"), F.col("_next_lower")
+    """Gaps and overlaps between consecutive versions' closed periods in each chain.
+
+    Chain order is modified, version, identifier; the next version comes from
+    ``next_values``, which splits a long chain across tasks.
+    """
+    rows = chain_rows(cat).withColumn("lower", F.col("version_period.lower"))
+    paired = next_values(rows, ["portal_dataset_id", "portal_id"],
+                         [F.col("modified"), F.col("version"), F.col("identifier")], ["identifier", "lower"])
+    upper, nxt = F.col("version_period.upper"), F.col("next_lower")
     kind = (F.when(upper.isNull() | nxt.isNull() | (upper > nxt), F.lit("overlap"))
             .when(upper < nxt, F.lit("gap")))
-    return (rows.withColumn("kind", kind).where(F.col("kind").isNotNull())
+    return (paired.where(F.col("next_identifier").isNotNull())
+            .withColumn("kind", kind).where(F.col("kind").isNotNull())
             .select("portal_id", "portal_dataset_id", "identifier", "next_identifier", "kind"))
 
 
