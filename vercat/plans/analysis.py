@@ -12,10 +12,12 @@ from vercat.plans.catalog import Catalog
 from vercat.plans.datasets import CONTENT_COLUMNS
 
 
-def chain_rows(cat: Catalog) -> DataFrame:
-    """Every (chain, version): ``portal_id, portal_dataset_id, identifier, modified, version, first_seq, version_period``."""
-    return (cat.versions.select("identifier", "portal_dataset_id", "modified", "version", "first_seq", "version_period")
-            .join(cat.links, "identifier"))
+def chain_rows(cat: Catalog, closed_periods: bool = False) -> DataFrame:
+    """Every (chain, version): ``portal_id, portal_dataset_id, identifier, modified, version, first_seq``,
+    plus the closed ``version_period`` when asked for."""
+    cols = ["identifier", "portal_dataset_id", "modified", "version", "first_seq"]
+    source = cat.versions.select(*cols, "version_period") if closed_periods else cat.first_records.select(*cols)
+    return source.join(cat.links, "identifier")
 
 
 def version_chain_check(cat: Catalog) -> DataFrame:
@@ -24,7 +26,7 @@ def version_chain_check(cat: Catalog) -> DataFrame:
     Chain order is modified, version, identifier; the next version comes from
     ``next_values``, which splits a long chain across tasks.
     """
-    rows = chain_rows(cat).withColumn("lower", F.col("version_period.lower"))
+    rows = chain_rows(cat, closed_periods=True).withColumn("lower", F.col("version_period.lower"))
     paired = next_values(rows, ["portal_dataset_id", "portal_id"],
                          [F.col("modified"), F.col("version"), F.col("identifier")], ["identifier", "lower"])
     upper, nxt = F.col("version_period.upper"), F.col("next_lower")

@@ -68,7 +68,7 @@ def document_text(cat: Catalog) -> DataFrame:
     winners = latest_by_version(enrich_datasets(cat)).select("identifier").distinct()
     kw = cat.keywords.groupBy("identifier").agg(F.array_join(F.sort_array(F.collect_list("keyword")), ",").alias("keywords"))
     th = cat.themes.groupBy("identifier").agg(F.array_join(F.sort_array(F.collect_list("theme")), ",").alias("themes"))
-    content = cat.versions.select("identifier", "title", "description")
+    content = cat.first_records.select("identifier", "title", "description")
     return (winners.join(content, "identifier")
             .join(kw, "identifier", "left")
             .join(th, "identifier", "left")

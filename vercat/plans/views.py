@@ -31,9 +31,11 @@ def enrich_datasets(cat: Catalog) -> DataFrame:
     """One row per (version, portal link), or one row with null portal columns.
 
     Adds publisher, portal name, URL and platform and the coverage GeoJSON.
-    Also carries ``first_seq`` and ``version_period`` for the views built on it.
+    Also carries ``first_seq`` and the supplied ``version_period`` for the
+    views built on it: closing a period never moves its lower bound, so the
+    history's lower bounds do not wait for period closing.
     """
-    base = cat.versions.select("identifier", "portal_dataset_id", "title", "version", "modified",
+    base = cat.first_records.select("identifier", "portal_dataset_id", "title", "version", "modified",
                                "first_seq", "version_period")
     return (base
             .join(cat.links, "identifier", "left")
@@ -63,7 +65,7 @@ def latest_by_modified(cat: Catalog) -> DataFrame:
     Versions with no portal link group under a null portal_id. Ties go to the
     highest ``first_seq``.
     """
-    rows = (cat.versions.select("identifier", "portal_dataset_id", "modified", "first_seq")
+    rows = (cat.first_records.select("identifier", "portal_dataset_id", "modified", "first_seq")
             .join(cat.links, "identifier", "left"))
     return top_per_group(rows, ["portal_dataset_id", "portal_id"],
                          [F.col("modified"), F.col("first_seq")], ["identifier", "modified"])
