@@ -77,7 +77,7 @@ def enrich_datasets(spark: SparkSession, base: str) -> DataFrame:
 
 
 def latest_by_version(spark: SparkSession, base: str) -> DataFrame:
-    latest = views.latest_by_version(views.enrich_datasets(_cat(spark, base)))
+    latest = views.latest_winners(_cat(spark, base))
     return latest.select("portal", "portal_dataset_id", "identifier", "version", "portal_id", "portal_url", "platform")
 
 
@@ -86,11 +86,11 @@ def latest_by_modified(spark: SparkSession, base: str) -> DataFrame:
 
 
 def version_history(spark: SparkSession, base: str) -> DataFrame:
-    return views.version_history(views.enrich_datasets(_cat(spark, base)))
+    return views.version_history(views.version_portals(_cat(spark, base)))
 
 
 def _latest(cat: Catalog) -> DataFrame:
-    return views.latest_by_version(views.enrich_datasets(cat))
+    return views.latest_winners(cat)
 
 
 def dataset_themes(spark: SparkSession, base: str) -> DataFrame:

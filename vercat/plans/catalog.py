@@ -115,11 +115,15 @@ class Catalog:
         cols = [c for c in ds.VERSION_COLUMNS if c != "version_period"]
         return self.first_records.select(*cols).join(self.periods, "identifier").select(*ds.VERSION_COLUMNS)
 
+    @cached_property
+    def version_ids(self) -> DataFrame:
+        """``(identifier, id)``: ids consecutive in ``first_seq`` order."""
+        return assign_ids(self.first_records.select("identifier", "first_seq"), ["first_seq"]).select("identifier", "id")
+
     @cached_property
     def dataset(self) -> DataFrame:
         """Stored versions with ``id``, consecutive in ``first_seq`` order."""
-        keys = assign_ids(self.first_records.select("identifier", "first_seq"), ["first_seq"])
-        return self.versions.join(keys.select("identifier", "id"), "identifier").select("id", *ds.VERSION_COLUMNS)
+        return self.versions.join(self.version_ids, "identifier").select("id", *ds.VERSION_COLUMNS)
 
     @cached_property
     def publishers(self) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from vercat.functions.stem import STOP_WORDS, stem_series
 from vercat.plans.catalog import Catalog
-from vercat.plans.views import enrich_datasets, latest_by_version
+from vercat.plans.views import latest_winners
 
 WORD_PATTERN = r"[\p{L}\p{N}]+"
 LETTERS_ONLY = r"^\p{L}+$"
@@ -65,7 +65,7 @@ def document_text(cat: Catalog) -> DataFrame:
     Keywords and themes are each version's distinct linked names, sorted, each
     once; a version that is latest on several portals is indexed once.
     """
-    winners = latest_by_version(enrich_datasets(cat)).select("identifier").distinct()
+    winners = latest_winners(cat).select("identifier").distinct()
     kw = cat.keywords.groupBy("identifier").agg(F.array_join(F.sort_array(F.collect_list("keyword")), ",").alias("keywords"))
     th = cat.themes.groupBy("identifier").agg(F.array_join(F.sort_array(F.collect_list("theme")), ",").alias("themes"))
     content = cat.first_records.select("identifier", "title", "description")
@@ -128,8 +128,8 @@ def search_vectors(cat: Catalog) -> DataFrame:
                               F.when(F.col("description").isNotNull(),
                                      F.coalesce("vector", F.array().cast(f"array<{VECTOR_ENTRY}>")))
                               .alias("vector")))
-    latest = latest_by_version(enrich_datasets(cat)).select("portal", "identifier")
-    ids = cat.dataset.select("identifier", "id")
+    latest = latest_winners(cat).select("portal", "identifier")
+    ids = cat.version_ids
     return (latest.join(ids, "identifier").join(per_identifier, "identifier")
             .select("id", "portal", "identifier", "vector"))
 

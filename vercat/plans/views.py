@@ -27,6 +27,18 @@ def version_coverage(cat: Catalog) -> DataFrame:
     return cat.coverage_links.join(geojson, "shape_key").select("identifier", "spatial")
 
 
+def version_portals(cat: Catalog) -> DataFrame:
+    """One narrow row per (version, portal link), or one with null portal columns.
+
+    ``identifier, portal_dataset_id, version, first_seq, version_period,
+    portal_id, portal, portal_url, platform``: what picking the latest version
+    and listing histories need, without publisher or coverage.
+    """
+    base = cat.first_records.select("identifier", "portal_dataset_id", "version", "first_seq", "version_period")
+    return (base.join(cat.links, "identifier", "left")
+            .join(portal_columns(cat), "portal_id", "left"))
+
+
 def enrich_datasets(cat: Catalog) -> DataFrame:
     """One row per (version, portal link), or one row with null portal columns.
 
@@ -46,19 +58,29 @@ def enrich_datasets(cat: Catalog) -> DataFrame:
                     "portal_id", "portal", "portal_url", "platform", "spatial", "first_seq", "version_period"))
 
 
-def latest_by_version(enriched: DataFrame) -> DataFrame:
+LATEST_COLUMNS = ["identifier", "version", "portal_id", "portal_url", "platform"]
+
+
+def latest_by_version(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Per (portal name, portal_dataset_id): the row with the highest version.
 
     Ties go to the highest ``first_seq``, then the lowest ``portal_id``. Rows
-    with a null portal name form one group per portal_dataset_id.
+    with a null portal name form one group per portal_dataset_id. ``rows``
+    are ``version_portals`` or ``enrich_datasets`` rows; ``columns`` are the
+    winner's columns to return.
     """
     return top_per_group(
-        enriched, ["portal", "portal_dataset_id"],
+        rows, ["portal", "portal_dataset_id"],
         [F.col("version"), F.col("first_seq"), -F.col("portal_id")],
-        ["identifier", "version", "portal_id", "portal_url", "platform", "publisher", "spatial"],
+        columns or LATEST_COLUMNS,
     )
 
 
+def latest_winners(cat: Catalog) -> DataFrame:
+    """``latest_by_version`` of the catalog, picked on narrow rows."""
+    return latest_by_version(version_portals(cat))
+
+
 def latest_by_modified(cat: Catalog) -> DataFrame:
     """Per (portal_dataset_id, portal_id): the most recently modified version.
 
@@ -130,17 +152,19 @@ def latest_dataset_documents(cat: Catalog) -> DataFrame:
     (description, raw) and the four collected arrays, which are empty, never
     null, when missing. A null portal matches no history.
     """
-    enriched = enrich_datasets(cat)
-    latest = latest_by_version(enriched)
-    history = version_history(enriched).withColumnRenamed("history", "version_history")
+    winners = latest_winners(cat)
+    latest = (winners
+              .join(cat.publishers, "identifier", "left")
+              .join(version_coverage(cat), "identifier", "left"))
+    history = version_history(version_portals(cat)).withColumnRenamed("history", "version_history")
     content = cat.dataset.select("id", "identifier", "title", "description", "landing_page", "issued",
                                  "modified", "license", "version_period", "raw")
     docs = (latest
             .join(content, "identifier")
             .join(history, ["portal_dataset_id", "portal"], "left")
-            .join(collected_distributions(cat, latest), "identifier", "left")
-            .join(collected_names(cat.themes, "theme", latest, "theme"), "identifier", "left")
-            .join(collected_names(cat.keywords, "keyword", latest, "keyword"), "identifier", "left"))
+            .join(collected_distributions(cat, winners), "identifier", "left")
+            .join(collected_names(cat.themes, "theme", winners, "theme"), "identifier", "left")
+            .join(collected_names(cat.keywords, "keyword", winners, "keyword"), "identifier", "left"))
     empty = {
         "version_history": f"array<{HISTORY_ENTRY.simpleString()}>",
         "distribution": f"array<{DOCUMENT_DISTRIBUTION.simpleString()}>",
