@@ -62,3 +62,25 @@ DUPLICATE_KEYS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{table}' AS table_name, '{column}' AS column_name, CAST({column} AS VARCHAR) AS key_value, "
     f"count(*) AS n FROM {table} WHERE {column} IS NOT NULL GROUP BY {column} HAVING count(*) > 1"
     for table, column in KEY_COLUMNS)
+
+# Location names a catalog loads: the first feature's name of each valid file with a feature.
+_LOADED_LOCATION_NAMES = """
+SELECT json_extract_string(body, '$.features[0].properties.name') AS name
+FROM location_files
+WHERE json_valid(body) AND coalesce(json_array_length(json_extract(body, '$.features')), 0) >= 1
+"""
+
+_REFERENCES = [
+    ("dataset_records", "portal_id", "SELECT portal_id AS v FROM portals"),
+    ("portal_snapshots", "portal_id", "SELECT portal_id AS v FROM portals"),
+    ("api_usage", "api_id", "SELECT id AS v FROM report_apis"),
+    ("portals", "platform", "SELECT name AS v FROM platform_list"),
+    ("portals", "location_name", f"SELECT name AS v FROM ({_LOADED_LOCATION_NAMES})"),
+    ("portal_api_list", "portal_url", "SELECT url AS v FROM portals"),
+]
+
+CHECK_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{column}' AS column_name, CAST({column} AS VARCHAR) AS value, "
+    f"count(*) AS n FROM {table} WHERE {column} IS NOT NULL "
+    f"AND {column} NOT IN (SELECT v FROM ({target}) WHERE v IS NOT NULL) GROUP BY {column}"
+    for table, column, target in _REFERENCES)
