@@ -113,3 +113,14 @@ def test_next_values_across_partitions_with_a_hot_key(spark):
         expected = {(1, i): (None if i == 199 else (i + 1) * 10) for i in range(200)}
         expected.update({(2, 3): 1, (2, 5): None, (None, 1): 8, (None, 2): None, (3, None): 5, (3, 0): None})
         assert got == expected
+
+
+def test_top_per_group_with_one_hot_group(spark):
+    # A third of the rows share one key; the winner is still found by partial aggregation.
+    hot = [("hot", i % 97, i, f"h{i}") for i in range(3000)]
+    cold = [(f"k{i}", i % 5, i, f"c{i}") for i in range(6000)]
+    df = spark.createDataFrame(hot + cold, "g string, v int, s int, payload string").repartition(11)
+    got = {r["g"]: r["payload"] for r in top_per_group(df, ["g"], [F.col("v"), F.col("s")], ["payload"]).collect()}
+    best_hot = max(hot, key=lambda r: (r[1], r[2]))
+    assert got["hot"] == best_hot[3]
+    assert len(got) == 6001 and got["k7"] == "c7"
