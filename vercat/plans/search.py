@@ -209,6 +209,8 @@ def search_with_facets(requests: DataFrame, postings: DataFrame, theme_links: Da
     """``request_id, theme, dataset_count``: matching identifiers per theme, all matches counted."""
     terms = query_terms(requests)
     matches = term_set_matches(terms.select("terms").distinct(), postings)
+    # Matches are distinct per (term set, identifier) and theme links per (identifier, theme),
+    # so counting joined rows counts distinct identifiers.
     per_set = (matches.select("terms", "identifier").join(theme_links, "identifier")
-               .groupBy("terms", "theme").agg(F.countDistinct("identifier").alias("dataset_count")))
+               .groupBy("terms", "theme").agg(F.count(F.lit(1)).alias("dataset_count")))
     return terms.join(per_set, "terms").select("request_id", "theme", "dataset_count")
