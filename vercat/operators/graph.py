@@ -1,4 +1,4 @@
-"""Connected components over an edge table, by iterated min-label propagation."""
+"""Connected components over an edge table, by hooking and contraction."""
 
 from __future__ import annotations
 
@@ -22,31 +22,43 @@ def star_edges(memberships: DataFrame, group_col: str, node_col: str) -> DataFra
             .distinct())
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node on an edge; component is its least node.
 
-    Each round replaces a node's label by the least label among itself and its
-    neighbours, then jumps labels through their own labels, which roughly
-    halves the remaining distance. Every round is checkpointed so lineage stays
-    short; only the number of changed labels is brought to the driver.
+    Every pass hooks each node to its least neighbour, follows the hooks twice,
+    and contracts the edges to the nodes reached. A contracted edge joins the
+    same components as before, and a component's least node never moves, so
+    the loop ends, however long the chains, when no edge is left: each
+    component is then one node, its least. Edges with a null end join nothing.
+    The hooks of a pass come from a map-side aggregation and the rest are
+    equi-joins, so a hub with very many edges is split across tasks. Each pass
+    is checkpointed; only "is an edge left" reaches the driver.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = materialize(both.distinct())
-    nodes = both.select(F.col("src").alias("node")).distinct()
-    labels = materialize(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_iterations):
-        neighbour_min = (both.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "nlabel"), "dst")
-                         .groupBy(F.col("src").alias("node")).agg(F.min("nlabel").alias("nlabel")))
-        stepped = (labels.join(neighbour_min, "node", "left")
-                   .select("node", F.least("label", F.coalesce("nlabel", "label")).alias("label")))
-        jumped = (stepped.alias("a")
-                  .join(stepped.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-                  .select(F.col("a.node").alias("node"),
-                          F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label")))
-        updated = materialize(jumped)
-        changed = (updated.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            break
+    left = materialize(_contracted(edges.select("src", "dst").where("src IS NOT NULL AND dst IS NOT NULL")))
+    labels = None
+    while not left.isEmpty():
+        both = left.select("src", "dst").unionByName(left.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        hooks = materialize(both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("_near"))
+                            .select("node", F.least("node", "_near").alias("label")))
+        twice = _followed(hooks, hooks)
+        roots = materialize(_followed(twice, twice))
+        sources = roots.select(F.col("node").alias("src"), F.col("label").alias("_a"))
+        targets = roots.select(F.col("node").alias("dst"), F.col("label").alias("_b"))
+        left = materialize(_contracted(left.join(sources, "src").join(targets, "dst")
+                                       .select(F.col("_a").alias("src"), F.col("_b").alias("dst"))))
+        labels = roots if labels is None else materialize(_followed(labels, roots))
+    if labels is None:
+        labels = left.select(F.col("src").alias("node"), F.col("dst").alias("label"))
     return labels.select("node", F.col("label").alias("component"))
+
+
+def _contracted(edges: DataFrame) -> DataFrame:
+    """Each undirected edge once, lesser end first, without loops."""
+    return (edges.where(F.col("src") != F.col("dst"))
+            .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct())
+
+
+def _followed(labels: DataFrame, steps: DataFrame) -> DataFrame:
+    """``labels`` with each label replaced by the label that ``steps`` gives it, if any."""
+    onward = steps.select(F.col("node").alias("label"), F.col("label").alias("_next"))
+    return labels.join(onward, "label", "left").select("node", F.coalesce("_next", "label").alias("label"))
