@@ -80,7 +80,7 @@ def patience_pairs(a: list, b: list) -> list[tuple[int, int]]:
 def repeated_lines(a: list, b: list, words: list[int], min_words: int) -> list[int]:
     """Positions in ``b`` of blocks of at least ``min_words`` words that ``a`` has too.
 
-    After each alignment the lines found are set aside and the rest is aligned
+    After each alignment its lines are set aside and the rest is aligned
     again, so passages that stand in another order, or twice, are found as well.
     """
     left, out = list(range(len(b))), []
@@ -92,11 +92,11 @@ def repeated_lines(a: list, b: list, words: list[int], min_words: int) -> list[i
                 blocks.append([])
             blocks[-1].append(left[k])
             last = i, left[k]
-        gone = {j for block in blocks if sum(words[j] for j in block) >= min_words for j in block}
-        if not gone:
+        if not blocks:
             break
-        out.extend(gone)
-        left = [j for j in left if j not in gone]
+        out.extend(j for block in blocks if sum(words[j] for j in block) >= min_words for j in block)
+        aligned = {j for block in blocks for j in block}
+        left = [j for j in left if j not in aligned]
     return sorted(out)
 
 

@@ -78,7 +78,8 @@ def with_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     stats = {"n_words": F.col("_n"), "word_chars": F.length(F.array_join("_words", "")), "n_symbols": F.col("_symbols"),
              "n_dup_lines": F.col("_lines.n") - F.col("_lines.distinct"), "n_repeat_words": covered,
              "n_lines": F.col("_lines.n"), "n_capitals": F.col("_capitals")}
-    return (keyed.withColumn("_s", F.struct(*[c.cast("long").alias(name) for name, c in stats.items()]))
+    # Exploding the one struct keeps a later filter on it above this step. Pushed below, it would repeat these expressions.
+    return (keyed.withColumn("_s", F.explode(F.array(F.struct(*[c.cast("long").alias(name) for name, c in stats.items()]))))
             .drop("_words", "_symbols", "_capitals", "_lines", "_n", "_bits", "_keys"))
 
 
