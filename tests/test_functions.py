@@ -26,7 +26,8 @@ def test_single_json_value(spark):
     cases = {
         '{"a": 1}': True, ' [1, 2] ': True, '"bare"': True, '{"a":1,"a":2}': True, "3": True,
         '{"a": 1} junk': False, '{"a": 1}{"b": 2}': False, "": False, "   ": False, "{'a': 1}": False,
-        '{"a": ': False, "1, 2": False,
+        '{"a": ': False, "1, 2": False, '{"a":1}]': False, '{"a":1}] junk': False, "1],[2": False, "NaN": False,
+        '"' + "x" * 21_000_000 + '"': True,
     }
     df = one_column(spark, list(cases) + [None]).select("v", is_single_json_value(F.col("v")).alias("ok"))
     got = {r["v"]: r["ok"] for r in df.collect()}

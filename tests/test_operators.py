@@ -88,6 +88,13 @@ def test_connected_components_without_all_pairs(spark):
     assert got == {3: 3, 5: 3, 9: 3, 7: 7, 8: 7}
 
 
+def test_connected_components_of_a_long_chain(spark):
+    chain = spark.range(1, 301).selectExpr("id src", "id + 1 dst")
+    found = connected_components(chain).collect()
+    assert len(found) == 301 and {r["component"] for r in found} == {1}
+    assert connected_components(chain.limit(0)).count() == 0
+
+
 def test_previous_values_across_partitions_with_a_hot_key(spark):
     from vercat.operators.sequence import previous_values
     # Key 1 holds most rows, so it is cut across many partitions; key None is a group too.

@@ -6,15 +6,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str((1 << 31) - 1)}
+
+
 def is_single_json_value(c: Column) -> Column:
     """True when ``c`` is exactly one JSON value with only white space around it.
 
-    Repeated object keys are allowed (the session enables them for variants).
-    Wrapping the text in brackets turns trailing text into a syntax error, and
-    the array length rejects several comma-separated values and empty text.
-    The variant parse rejects single quotes and raw control characters, which
-    the array-length parser lets through. Null input gives null.
+    Repeated object keys are allowed, and strings may be of any length. The text
+    is read as the first element of an array whose second is the text's own
+    MD5: whatever follows a value, closes the array early or adds elements
+    leaves the digest out of its place. Null input gives null.
     """
-    wrapped = F.concat(F.lit("["), c, F.lit("]"))
-    ok = (F.json_array_length(wrapped) == 1) & F.try_parse_json(wrapped).isNotNull()
+    digest = F.md5(c)
+    wrapped = F.concat(F.lit("["), c, F.lit(',"'), digest, F.lit('"]'))
+    found = F.from_json(wrapped, "array<string>", STRICT)
+    ok = (F.size(found) == 2) & (F.get(found, 1) == digest)
     return F.when(c.isNull(), F.lit(None).cast("boolean")).otherwise(F.coalesce(ok, F.lit(False)))

@@ -49,8 +49,7 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 
 def fingerprints(records: DataFrame) -> DataFrame:
     """``seq, fingerprint``: the SHA-256 multihash of each distinct seq's raw text."""
-    return (records.select("seq", "raw").dropDuplicates(["seq"])
-            .select("seq", sha256_multihash(F.col("raw")).alias("fingerprint")))
+    return records.select("seq", sha256_multihash(F.col("raw")).alias("fingerprint")).dropDuplicates(["seq"])
 
 
 # The same results in plain SQL over the raw tables, used to test the jobs.

@@ -45,7 +45,9 @@ def current_generation(spark: SparkSession, root: str, name: str) -> str | None:
     """The newest published generation of ``name``, or None before the first."""
     try:
         markers = spark.read.text(f"{root.rstrip('/')}/_published/{name}/*")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     row = markers.agg(F.max("value").alias("g")).first()
     return row["g"] if row else None

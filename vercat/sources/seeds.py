@@ -22,6 +22,7 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     return (spark.read.schema(schema)
             .option("header", True).option("multiLine", True)
             .option("quote", '"').option("escape", '"')
+            .option("nullValue", "\0")  # so that only an unquoted empty field is null
             .option("mode", "FAILFAST")
             .csv(path))
 

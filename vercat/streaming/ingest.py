@@ -44,7 +44,9 @@ def committed(spark: SparkSession, root: str) -> DataFrame:
     """``batch_id`` of every completed batch (empty before the first)."""
     try:
         return spark.read.parquet(f"{root.rstrip('/')}/_commits/*").select(BATCH).distinct()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], f"{BATCH} long")
 
 
@@ -52,8 +54,10 @@ def read_batches(spark: SparkSession, root: str, table: str, schema: str,
                  before: int | None = None) -> DataFrame:
     """Rows of ``table`` from completed batches (only those below ``before`` if given)."""
     try:
-        rows = spark.read.parquet(f"{root.rstrip('/')}/{table}")
-    except AnalysisException:
+        rows = spark.read.schema(f"{schema}, {BATCH} long").parquet(f"{root.rstrip('/')}/{table}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], f"{schema}, {BATCH} long")
     done = committed(spark, root)
     if before is not None:
@@ -167,16 +171,16 @@ def ingest_dataset_batch(batch: DataFrame, portal_ids: DataFrame, out: str, batc
     new_links = ds.portal_links(valid).join(stored_links, ["identifier", "portal_id"], "left_anti")
     write_batch(new_versions, out, "versions", batch_id)
     write_batch(new_links, out, "links", batch_id)
-    written = read_batches_including(spark, out, "versions", batch_id)
+    written = read_batches_including(spark, out, "versions", VERSION_SCHEMA, batch_id)
     write_batch(ds.name_links(written, "keyword", "keyword"), out, "keywords", batch_id)
     write_batch(ds.name_links(written, "theme", "theme"), out, "themes", batch_id)
     write_batch(ds.publisher_links(written).select("identifier", "publisher"), out, "publishers", batch_id)
     write_batch(ds.distribution_rows(written), out, "distributions", batch_id)
 
     all_versions = stored_versions.unionByName(written.drop(BATCH))
-    all_links = stored_links.unionByName(read_batches_including(spark, out, "links", batch_id).drop(BATCH))
+    all_links = stored_links.unionByName(read_batches_including(spark, out, "links", LINK_SCHEMA, batch_id).drop(BATCH))
     chain_of = all_versions.select("identifier", "portal_dataset_id")
-    touched = (read_batches_including(spark, out, "links", batch_id).join(chain_of, "identifier")
+    touched = (read_batches_including(spark, out, "links", LINK_SCHEMA, batch_id).join(chain_of, "identifier")
                .select("portal_dataset_id", "portal_id").distinct())
     members = (all_links.join(chain_of, "identifier")
                .join(touched, ["portal_dataset_id", "portal_id"], "left_semi")
@@ -194,9 +198,9 @@ def ingest_dataset_batch(batch: DataFrame, portal_ids: DataFrame, out: str, batc
     commit_batch(spark, out, batch_id)
 
 
-def read_batches_including(spark: SparkSession, out: str, table: str, batch_id: int) -> DataFrame:
+def read_batches_including(spark: SparkSession, out: str, table: str, schema: str, batch_id: int) -> DataFrame:
     """Rows of ``table`` written by ``batch_id`` itself (not yet committed)."""
-    return spark.read.parquet(f"{out.rstrip('/')}/{table}").where(F.col(BATCH) == batch_id)
+    return spark.read.schema(f"{schema}, {BATCH} long").parquet(f"{out.rstrip('/')}/{table}").where(F.col(BATCH) == batch_id)
 
 
 def dataset_stream(records: DataFrame, portal_ids: DataFrame, out: str, checkpoint: str,
