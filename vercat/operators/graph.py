@@ -25,11 +25,11 @@ def star_edges(memberships: DataFrame, group_col: str, node_col: str) -> DataFra
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node on an edge; component is its least node.
 
-    Every pass hooks each node to its least neighbour, follows the hooks twice,
-    and contracts the edges to the nodes reached. A contracted edge joins the
-    same components as before, and a component's least node never moves, so
-    the loop ends, however long the chains, when no edge is left: each
-    component is then one node, its least. Edges with a null end join nothing.
+    Every pass hooks each node to its least neighbour, follows the hooks to
+    their ends, doubling the distance each time, and contracts the edges to
+    these ends. A contracted edge joins the same components as before, and a
+    component's least node never moves, so the loop ends, however long the
+    chains, when no edge is left: each component is then one node, its least. Edges with a null end join nothing.
     The hooks of a pass come from a map-side aggregation and the rest are
     equi-joins, so a hub with very many edges is split across tasks. Each pass
     is checkpointed; only "is an edge left" reaches the driver.
@@ -40,8 +40,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         both = left.select("src", "dst").unionByName(left.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         hooks = materialize(both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("_near"))
                             .select("node", F.least("node", "_near").alias("label")))
-        twice = _followed(hooks, hooks)
-        roots = materialize(_followed(twice, twice))
+        roots, moving = hooks, True
+        while moving:
+            further = materialize(_followed(roots, roots))
+            moving = not further.exceptAll(roots).isEmpty()
+            roots = further
         sources = roots.select(F.col("node").alias("src"), F.col("label").alias("_a"))
         targets = roots.select(F.col("node").alias("dst"), F.col("label").alias("_b"))
         left = materialize(_contracted(left.join(sources, "src").join(targets, "dst")
