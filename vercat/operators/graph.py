@@ -42,9 +42,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
                             .select("node", F.least("node", "_near").alias("label")))
         roots, moving = hooks, True
         while moving:
-            further = materialize(_followed(roots, roots))
-            moving = not further.exceptAll(roots).isEmpty()
-            roots = further
+            ends = roots.select(F.col("node").alias("label"), F.col("label").alias("_next"))
+            further = materialize(roots.join(ends, "label").select(
+                "node", F.col("_next").alias("label"), (F.col("_next") != F.col("label")).alias("_moved")))
+            moving = not further.where("_moved").isEmpty()
+            roots = further.drop("_moved")
         sources = roots.select(F.col("node").alias("src"), F.col("label").alias("_a"))
         targets = roots.select(F.col("node").alias("dst"), F.col("label").alias("_b"))
         left = materialize(_contracted(left.join(sources, "src").join(targets, "dst")
