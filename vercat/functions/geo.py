@@ -136,7 +136,9 @@ def _at(r: Column, i: Column) -> Column:
 
 def _drop_collinear(r: Column) -> Column:
     def keep(p: Column, i: Column) -> Column:
-        return _cross(_at(r, i - 1), p, _at(r, i + 1)) != 0.0
+        before, after = _at(r, i - 1), _at(r, i + 1)
+        # Neighbours in a fixed order, so that rounding is the same in both ring directions.
+        return _cross(F.least(before, after), p, F.greatest(before, after)) != 0.0
     return F.when(F.size(r) >= 3, F.filter(r, keep)).otherwise(r)
 
 
@@ -146,10 +148,11 @@ def _rotate_to(r: Column, start: Column) -> Column:
 
 
 def _least_rotation(r: Column) -> Column:
-    """Start at the least vertex and pick the smaller of the two directions."""
-    low = F.array_min(r)
-    rev = F.reverse(r)
-    return F.least(_rotate_to(r, F.array_position(r, low)), _rotate_to(rev, F.array_position(rev, low)))
+    """The least of the ring's readings that start at a visit of the least vertex, in either direction."""
+    def least_reading(ring: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(1), F.size(ring)), lambda i: F.element_at(ring, i) == F.array_min(ring))
+        return F.array_min(F.transform(starts, lambda i: _rotate_to(ring, i)))
+    return F.least(least_reading(r), least_reading(F.reverse(r)))
 
 
 def clean_ring(r: Column) -> Column:

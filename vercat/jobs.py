@@ -1,8 +1,7 @@
 """Job entry points: each takes ``(spark, base_dir)`` and returns a DataFrame.
 
 ``base_dir`` holds the raw input tables as ``<name>.parquet``. Every job reads
-the whole of its inputs and builds what it needs of the catalog lazily, so
-Catalyst sees one plan from scan to result.
+the whole of its inputs and builds only what it needs of the catalog.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from vercat.plans.portals import parse_location_files
 from vercat.session import materialize, scratch_dir
 from vercat.sinks.export import export_json_lines
 from vercat.sources.tables import Inputs
+from vercat.streaming import ingest
 
 
 def _cat(spark: SparkSession, base: str) -> Catalog:
@@ -30,8 +30,27 @@ def _cat(spark: SparkSession, base: str) -> Catalog:
 # ----------------------------------------------------------------- ingest
 
 def ingest_datasets(spark: SparkSession, base: str) -> DataFrame:
-    """Stored dataset versions with closed periods, one row per identifier."""
-    return _cat(spark, base).dataset
+    """Ingest all records into a new stored catalog; its versions with closed periods, one row per identifier."""
+    return ingest.read_dataset_versions(spark, _stored_catalog(spark, Inputs(spark, base)))
+
+
+def _stored_catalog(spark: SparkSession, inputs: Inputs) -> str:
+    """The folder of a new catalog that holds ``dataset_records``."""
+    out = scratch_dir(spark, "catalog")
+    ingest.ingest_dataset_batch(inputs.dataset_records, _portal_ids(inputs), out, 0)
+    return out
+
+
+def _portal_ids(inputs: Inputs) -> DataFrame:
+    return inputs.portals.where(F.col("url").isNotNull()).select("portal_id")
+
+
+def extend_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """Ingest the later feed into the stored catalog; every version that this added or altered."""
+    inputs = Inputs(spark, base)
+    out = _stored_catalog(spark, inputs)
+    ingest.ingest_dataset_batch(inputs.feed_records, _portal_ids(inputs), out, 1)
+    return ingest.batch_changes(spark, out, 1)
 
 
 def ingest_portals(spark: SparkSession, base: str) -> DataFrame:
@@ -277,6 +296,12 @@ def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
     return analysis.late_arrivals(_cat(spark, base))
 
 
+def late_arrivals_bounded(spark: SparkSession, base: str) -> DataFrame:
+    """Late arrivals of the later feed, in which one live dataset has a third of all versions."""
+    inputs = Inputs(spark, base)
+    return analysis.late_arrivals(Catalog(inputs.feed_records, inputs.portals, inputs.platform_list, inputs.location_files))
+
+
 def latest_disagreements(spark: SparkSession, base: str) -> DataFrame:
     return analysis.latest_disagreements(_cat(spark, base))
 
@@ -294,12 +319,17 @@ def search_vectors(spark: SparkSession, base: str) -> DataFrame:
 
 def search_postings(spark: SparkSession, base: str) -> DataFrame:
     """The inverted index: one posting per lexeme, identifier and weight."""
-    return search.search_postings(search.search_vectors(_cat(spark, base)))
+    return search.search_postings(search.document_text(_cat(spark, base)))
+
+
+def search_vectors_fixed(spark: SparkSession, base: str) -> DataFrame:
+    """The term vectors as rows: one per document and position, with lexeme and weight."""
+    return search.search_vector_rows(_cat(spark, base))
 
 
 def _stored_postings(cat: Catalog) -> DataFrame:
     """The inverted index, built once and stored, as a search service reads it."""
-    return materialize(search.search_postings(search.search_vectors(cat)))
+    return materialize(search.search_postings(search.document_text(cat)))
 
 
 def search_datasets(spark: SparkSession, base: str) -> DataFrame:

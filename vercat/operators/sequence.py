@@ -1,4 +1,4 @@
-"""Previous-row values within groups, without putting a hot group in one task.
+"""Neighbour values, running sums and order counts within groups, without putting a hot group in one task.
 
 ``Window.partitionBy(key).orderBy(...)`` sends every row of a key to one task,
 so a key holding a third of the rows makes one task do a third of the work.
@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vercat.operators.ids import assign_ids
 from vercat.session import materialize
 
 
@@ -73,3 +74,50 @@ def _neighbour_values(df: DataFrame, keys: list[str], order: list[Column], colum
         out = out.withColumn(f"{prefix}{c}",
                              F.when(boundary, F.col(f"_other._v_{c}")).otherwise(F.col(f"{prefix}{c}")))
     return out.drop("_part", "_edge", "_other", *order_names)
+
+
+def running_sums(df: DataFrame, keys: list[str], order: str, column: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: the sum of ``column`` over the rows of the same ``keys`` up to this one in ``order``.
+
+    Keys must not be null. Rows are range-partitioned on ``(keys, order)``; a
+    chunk that continues a key of earlier partitions starts from their sum,
+    which comes from a summary of one row per partition.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laid = materialize(df.repartitionByRange(n, *keys, order).withColumn("_part", F.spark_partition_id()))
+    key = F.struct(*keys)
+    chunks = laid.groupBy("_part", key.alias("_key")).agg(F.sum(column).alias("_sum"))
+    ends = chunks.groupBy("_part").agg(F.min("_key").alias("_first"), F.max("_key").alias("_last"),
+                                       F.max_by("_sum", "_key").alias("_sum"))
+    ends = ends.withColumn("_upto", F.sum("_sum").over(Window.partitionBy("_last").orderBy("_part")))
+    in_turn = Window.orderBy("_part")
+    carried = ends.select("_part", "_first", F.when(F.lag("_last").over(in_turn) == F.col("_first"),
+                                                    F.lag("_upto").over(in_turn)).alias("_before"))
+    local = F.sum(column).over(Window.partitionBy("_part", *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+    before = F.when(key == F.col("_first"), F.coalesce("_before", F.lit(0))).otherwise(0)
+    return (laid.withColumn(out_col, local).join(F.broadcast(carried), "_part")
+            .withColumn(out_col, F.col(out_col) + before).drop("_part", "_first", "_before"))
+
+
+def earlier_greater_counts(df: DataFrame, keys: list[str], arrival: str, value: str, out_col: str) -> DataFrame:
+    """Rows of ``df`` that follow a row of their group with a greater ``value``, and how many such rows (``out_col``).
+
+    ``arrival`` is a number that is unique within a group; no column in use is
+    null. The distinct values of a group are numbered. Of two different
+    numbers, the greater is the one with a 1 at the highest bit where they
+    differ. So each row appears once per bit of its group's largest number,
+    and a running sum counts the earlier rows that agree with it above that
+    bit and have a 1 where it has a 0. That takes n log n narrow rows, and a
+    long group is split across tasks like any other.
+    """
+    numbered = assign_ids(df.select(*keys, value).distinct(), [*keys, value], id_col="_n")
+    groups = numbered.groupBy(*keys).agg(F.min("_n").alias("_group"), F.max("_n").alias("_top")).where("_group < _top")
+    rows = materialize(df.join(numbered, [*keys, value]).join(groups, keys))
+    bits = F.expr("explode(sequence(0, length(bin(_top - _group)) - 1))")
+    number = F.col("_n") - F.col("_group")
+    exploded = rows.select("_group", F.col(arrival).alias("_at"), number.alias("_v"), bits.alias("_bit")).select(
+        "_group", "_at", "_bit", F.expr("shiftright(_v, _bit + 1)").alias("_above"),
+        F.expr("shiftright(_v, _bit) & 1").alias("_one"))
+    counted = (running_sums(exploded, ["_group", "_bit", "_above"], "_at", "_one", "_ones").where("_one = 0 AND _ones > 0")
+               .groupBy("_group", F.col("_at").alias(arrival)).agg(F.sum("_ones").cast("long").alias(out_col)))
+    return rows.join(counted, ["_group", arrival]).select(*df.columns, out_col)

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vercat.functions.order_stats import late_arrival_counts
 from vercat.operators.graph import connected_components, star_edges
-from vercat.operators.sequence import next_values
+from vercat.operators.sequence import earlier_greater_counts, next_values
 from vercat.plans.catalog import Catalog
 from vercat.plans.datasets import CONTENT_COLUMNS
 
@@ -37,10 +36,6 @@ def version_chain_check(cat: Catalog) -> DataFrame:
             .select("portal_id", "portal_dataset_id", "identifier", "next_identifier", "kind"))
 
 
-def catalog_as_of_rows(valid: DataFrame) -> DataFrame:
-    return valid.select("portal_id", "portal_dataset_id", "identifier", "version", "modified")
-
-
 def mirrored_datasets(cat: Catalog) -> DataFrame:
     """Versions linked to two or more portals, with their sorted portal ids."""
     return (cat.links.groupBy("identifier")
@@ -62,7 +57,8 @@ def identifier_conflicts(cat: Catalog) -> DataFrame:
     content = F.struct(*[F.col(c) for c in ["identifier"] + CONTENT_COLUMNS])
     fingerprint = F.sha2(F.to_json(content, {"ignoreNullFields": "false",
                                              "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}), 256)
-    per_seq = cat.valid_records.select("seq", "identifier", fingerprint.alias("_content")).dropDuplicates(["seq"])
+    hashed = cat.raw_records.select("seq", fingerprint.alias("_content"))
+    per_seq = cat.valid_records.select("seq", "identifier").join(hashed, "seq").dropDuplicates(["seq"])
     return (per_seq.groupBy("identifier")
             .agg(F.count(F.lit(1)).alias("records"), F.countDistinct("_content").alias("variants"),
                  F.min("seq").alias("kept_seq"))
@@ -73,17 +69,11 @@ def late_arrivals(cat: Catalog) -> DataFrame:
     """Versions that arrived after a newer version (strictly later modified) of their chain.
 
     For each (chain, version), counts the chain's versions with a lower
-    ``first_seq`` and a strictly later ``modified``. The count runs per chain
-    in ``applyInPandas`` with a Fenwick tree, in O(n log n) time and O(n)
-    memory for a chain of n versions; a chain is one dataset on one portal.
+    ``first_seq`` and a strictly later ``modified``, however long the chain.
     """
-    rows = chain_rows(cat).select("portal_id", "portal_dataset_id", "identifier", "first_seq", "modified",
-                                  F.unix_micros("modified").alias("modified_us"))
-    schema = ("portal_id bigint, portal_dataset_id string, identifier string, first_seq bigint, "
-              "modified timestamp, modified_us bigint, newer_versions bigint")
-    counted = rows.groupBy("portal_id", "portal_dataset_id").applyInPandas(late_arrival_counts, schema)
-    return (counted.where(F.col("newer_versions") > 0)
-            .select("portal_id", "portal_dataset_id", "identifier", "modified", "newer_versions"))
+    rows = chain_rows(cat).select("portal_id", "portal_dataset_id", "identifier", "first_seq", "modified")
+    counted = earlier_greater_counts(rows, ["portal_id", "portal_dataset_id"], "first_seq", "modified", "newer_versions")
+    return counted.select("portal_id", "portal_dataset_id", "identifier", "modified", "newer_versions")
 
 
 def latest_disagreements(cat: Catalog) -> DataFrame:

@@ -1,7 +1,9 @@
-"""The catalog: every stored table, derived lazily from the raw inputs.
+"""The catalog: every stored table, derived from the raw inputs.
 
-Each attribute is a DataFrame plan; nothing runs until a job asks for rows,
-and a job only pays for the tables it reads.
+Each attribute is built when a job first asks for it, so a job pays only for
+the tables it reads. Validation, first records, links, periods and coverage
+shapes are stored once, as narrow rows of keys; titles, descriptions and raw
+text are read from the records' own files by the views that need them.
 """
 
 from __future__ import annotations
@@ -25,10 +27,10 @@ class Catalog:
 
     def __init__(self, records: DataFrame, portals: DataFrame, platforms: DataFrame, location_files: DataFrame,
                  materialize_core: bool = True):
-        """``materialize_core`` writes the ingest core (first records, links,
-        closed periods, coverage shapes) to the checkpoint folder once, the way
-        an ingest job stores its tables, so that views with many branches read
-        it instead of re-deriving it per branch."""
+        """``materialize_core`` writes the keys of the ingest core (checked
+        records, first records, links, closed periods, coverage shapes) to the
+        checkpoint folder once, so that views with many branches read them
+        instead of re-deriving them per branch."""
         self.materialize_core = materialize_core
         self.raw_records = records
         self.raw_portals = portals
@@ -81,12 +83,14 @@ class Catalog:
     # ----------------------------------------------------------- dataset side
     @cached_property
     def checked_records(self) -> DataFrame:
-        """Raw records with their ``errors`` list, validated once and stored."""
+        """``seq, identifier, portal_id, errors`` of every record, validated once."""
         catalog_portals = self.raw_portals.where(F.col("url").isNotNull()).select("portal_id")
-        return self._core(with_record_errors(self.raw_records, catalog_portals))
+        return self._core(with_record_errors(self.raw_records, catalog_portals)
+                          .select("seq", "identifier", "portal_id", "errors"))
 
     @property
     def valid_records(self) -> DataFrame:
+        """``seq, identifier, portal_id`` of the records that can be stored."""
         return self.checked_records.where(F.size("errors") == 0).drop("errors")
 
     @property
@@ -97,7 +101,12 @@ class Catalog:
     @cached_property
     def first_records(self) -> DataFrame:
         """One row per version with the content of its first valid record."""
-        return self._core(ds.first_records(self.valid_records))
+        return ds.first_records(self.raw_records, self.first_seqs)
+
+    @cached_property
+    def first_seqs(self) -> DataFrame:
+        """``(identifier, first_seq)`` of every version."""
+        return self._core(ds.first_seqs(self.valid_records))
 
     @cached_property
     def links(self) -> DataFrame:
@@ -118,7 +127,7 @@ class Catalog:
     @cached_property
     def version_ids(self) -> DataFrame:
         """``(identifier, id)``: ids consecutive in ``first_seq`` order."""
-        return assign_ids(self.first_records.select("identifier", "first_seq"), ["first_seq"]).select("identifier", "id")
+        return assign_ids(self.first_seqs, ["first_seq"]).select("identifier", "id")
 
     @cached_property
     def dataset(self) -> DataFrame:

@@ -24,17 +24,22 @@ VERSION_COLUMNS = [
 ]
 
 
-def first_records(valid: DataFrame) -> DataFrame:
-    """One row per identifier: ``first_seq`` and the content of the lowest-seq record.
+def first_seqs(valid: DataFrame) -> DataFrame:
+    """``(identifier, first_seq)``: the lowest seq of each identifier's valid records."""
+    return valid.groupBy("identifier").agg(F.min("seq").alias("first_seq"))
+
+
+def first_records(records: DataFrame, firsts: DataFrame) -> DataFrame:
+    """``firsts`` with the content of the record that each ``first_seq`` names.
 
     ``portal_dataset_id`` falls back to ``title`` when the record has none.
-    Found with ``min_by``, so copies and resends of a hot identifier collapse
-    map-side before the shuffle.
+    Winners are known by number before any content moves, so a view reads and
+    shuffles only the content columns it uses. Records that repeat a seq are
+    copies and count once.
     """
-    content = F.struct(*[F.col(c) for c in CONTENT_COLUMNS])
-    return (valid.groupBy("identifier")
-            .agg(F.min("seq").alias("first_seq"), F.min_by(content, "seq").alias("_c"))
-            .select("identifier", "first_seq", *[F.col("_c")[c].alias(c) for c in CONTENT_COLUMNS])
+    content = records.select("seq", *CONTENT_COLUMNS)
+    return (firsts.join(content, F.col("first_seq") == F.col("seq"))
+            .dropDuplicates(["first_seq"]).drop("seq")
             .withColumn("portal_dataset_id", F.coalesce("portal_dataset_id", "title")))
 
 

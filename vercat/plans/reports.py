@@ -17,7 +17,7 @@ from vercat.plans.views import latest_by_modified, portal_summary
 
 def _name_ranking(links: DataFrame, name_col: str, current: DataFrame, approximate: bool = False) -> DataFrame:
     joined = links.join(current.select("identifier", "portal_id"), "identifier")
-    portals = (F.approx_count_distinct("portal_id", 0.01).cast("double") if approximate
+    portals = (F.hll_sketch_estimate(F.hll_sketch_agg("portal_id", 14)).cast("double") if approximate
                else F.countDistinct("portal_id"))
     agg = joined.groupBy(label(F.col(name_col)).alias("name")).agg(
         F.count(F.lit(1)).alias("dataset_count"), portals.alias("portal_count"))
@@ -35,10 +35,11 @@ def top_keywords(cat: Catalog) -> DataFrame:
 
 
 def approx_top_keywords(cat: Catalog) -> DataFrame:
-    """``top_keywords`` with HyperLogLog++ portal counts (1% standard error).
+    """``top_keywords`` with HyperLogLog portal counts (under 1% standard error).
 
     Counts and ranks stay exact; only the distinct-portal estimate is
-    approximate, which bounds the memory of each group's distinct state.
+    approximate. A sketch starts as a short list and grows only with its label,
+    so rare labels cost little and common ones have a bound.
     """
     return _name_ranking(cat.keywords, "keyword", latest_by_modified(cat), approximate=True)
 

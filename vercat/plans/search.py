@@ -134,12 +134,20 @@ def search_vectors(cat: Catalog) -> DataFrame:
             .select("id", "portal", "identifier", "vector"))
 
 
-def search_postings(vectors: DataFrame) -> DataFrame:
-    """``lexeme, identifier, weight, tf``: positions per lexeme and weight of each identifier."""
-    one_per_identifier = vectors.where(F.col("vector").isNotNull()).dropDuplicates(["identifier"])
-    return (one_per_identifier.select("identifier", F.explode("vector").alias("_v"))
-            .groupBy(F.col("_v.lexeme").alias("lexeme"), "identifier", F.col("_v.weight").alias("weight"))
-            .agg(F.count(F.lit(1)).alias("tf")))
+def search_vector_rows(cat: Catalog) -> DataFrame:
+    """The term vectors as rows: ``identifier, position, lexeme, weight``, one per kept word."""
+    return lexeme_entries(document_text(cat)).select("identifier", F.col("pos").alias("position"), "lexeme", "weight")
+
+
+def search_postings(texts: DataFrame) -> DataFrame:
+    """``lexeme, identifier, weight, tf``: positions per lexeme and weight of each document.
+
+    ``texts`` are ``document_text`` rows. Words are counted per document before
+    they meet their lexemes, so a common word moves once per document.
+    """
+    counted = token_entries(texts).groupBy("identifier", "word", "weight").agg(F.count(F.lit(1)).alias("_n"))
+    return (counted.join(lexicon(counted), "word").groupBy("lexeme", "identifier", "weight")
+            .agg(F.sum("_n").alias("tf")))
 
 
 def query_terms(requests: DataFrame) -> DataFrame:
@@ -192,16 +200,16 @@ def term_set_matches(term_sets: DataFrame, postings: DataFrame) -> DataFrame:
 def search_datasets(requests: DataFrame, postings: DataFrame, k: int = 10) -> DataFrame:
     """``request_id, rank, identifier, score``: the ``k`` best matches of each request.
 
-    Ranked by score descending, then identifier ascending. The top-k filter on
-    ``row_number`` is planned as a group limit before the shuffle, so no
-    request's full match list lands in one task.
+    Ranked by score descending, then identifier ascending, once per distinct
+    term set; requests join only the ``k`` winners. The filter on ``row_number``
+    is planned as a group limit before the shuffle, so no full match list lands
+    in one task.
     """
     terms = query_terms(requests)
     matches = term_set_matches(terms.select("terms").distinct(), postings)
-    w = Window.partitionBy("request_id").orderBy(F.col("score").desc(), F.col("identifier").asc())
-    return (terms.join(matches, "terms")
-            .withColumn("rank", F.row_number().over(w))
-            .where(F.col("rank") <= k)
+    w = Window.partitionBy("terms").orderBy(F.col("score").desc(), F.col("identifier").asc())
+    best = matches.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return (terms.join(best, "terms")
             .select("request_id", F.col("rank").cast("int").alias("rank"), "identifier", "score"))
 
 

@@ -112,8 +112,11 @@ SEARCH_REQUEST = T.StructType([
     T.StructField("requested_at", TS),
 ])
 
+FEED_RECORD = T.StructType([*DATASET_RECORD.fields, T.StructField("harvested_at", TS)])
+
 INPUT_SCHEMAS = {
     "dataset_records": DATASET_RECORD,
+    "feed_records": FEED_RECORD,
     "portals": PORTAL_RECORD,
     "platform_list": PLATFORM_CSV,
     "portal_api_list": PORTAL_API_CSV,

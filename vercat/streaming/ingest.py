@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+from vercat.operators.ids import assign_ids
 from vercat.operators.periods import close_periods
 from vercat.plans import datasets as ds
 from vercat.plans.portals import ingest_portals
 from vercat.plans.validation import record_rejects, with_record_errors
+from vercat.session import materialize
 
 BATCH = "batch_id"
 
@@ -62,7 +64,7 @@ def read_batches(spark: SparkSession, root: str, table: str, schema: str,
     done = committed(spark, root)
     if before is not None:
         done = done.where(F.col(BATCH) < before)
-    return rows.join(F.broadcast(done), BATCH, "left_semi")
+    return rows.join(done, BATCH, "left_semi")
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -140,7 +142,7 @@ def read_portals(spark: SparkSession, out: str) -> DataFrame:
 
 # ---------------------------------------------------------------- datasets
 
-VERSION_SCHEMA = ("identifier string, first_seq bigint, portal_dataset_id string, title string, "
+VERSION_SCHEMA = ("id bigint, identifier string, first_seq bigint, portal_dataset_id string, title string, "
                   "description string, publisher string, landing_page string, issued timestamp, "
                   "modified timestamp, license string, spatial string, version int, "
                   "version_period struct<lower:timestamp,upper:timestamp>, keyword array<string>, "
@@ -148,56 +150,100 @@ VERSION_SCHEMA = ("identifier string, first_seq bigint, portal_dataset_id string
                   "downloadURL:string,format:string,description:string,extension:string>>, raw string")
 LINK_SCHEMA = "identifier string, portal_id bigint"
 PERIOD_SCHEMA = "identifier string, version_period struct<lower:timestamp,upper:timestamp>"
+NAME_SCHEMA = "kind string, name string, id bigint"
+COVERAGE_SCHEMA = ("shape_key string, coordinates array<array<array<array<double>>>>, status string, "
+                   "first_seq bigint, id bigint")
+
+
+def _next_ids(new: DataFrame, stored: DataFrame, order_by: list[str]) -> DataFrame:
+    """``new`` with ids that go on from the largest stored one."""
+    return assign_ids(new, order_by, stored.agg(F.max("id")).first()[0] or 0)
+
+
+def _extend_dictionaries(spark: SparkSession, written: DataFrame, out: str, batch_id: int) -> None:
+    """Store the new versions' publishers, keywords, themes and coverages, and link the versions to them."""
+    links = {"publisher": ds.publisher_links(written), "keyword": ds.name_links(written, "keyword", "keyword"),
+             "theme": ds.name_links(written, "theme", "theme")}
+    names = None
+    for kind, rows in links.items():
+        write_batch(rows, out, f"{kind}s", batch_id)
+        own = rows.select(F.lit(kind).alias("kind"), F.col(kind).alias("name"))
+        names = own if names is None else names.unionByName(own)
+    stored = read_batches(spark, out, "names", NAME_SCHEMA, before=batch_id).drop(BATCH)
+    new_names = names.distinct().join(stored, ["kind", "name"], "left_anti")
+    write_batch(_next_ids(new_names, stored, ["kind", "name"]), out, "names", batch_id)
+
+    shapes = materialize(ds.coverage_shapes(written))
+    write_batch(shapes.select("identifier", "shape_key"), out, "coverage_links", batch_id)
+    stored = read_batches(spark, out, "coverages", COVERAGE_SCHEMA, before=batch_id).drop(BATCH)
+    new_shapes = ds.coverage_dictionary(shapes).join(stored, "shape_key", "left_anti")
+    write_batch(_next_ids(new_shapes, stored, ["first_seq", "shape_key"]), out, "coverages", batch_id)
 
 
 def ingest_dataset_batch(batch: DataFrame, portal_ids: DataFrame, out: str, batch_id: int) -> None:
-    """Apply one micro-batch of harvested records to the stored catalog under ``out``.
+    """Add a batch of harvested records, of any size, to the stored catalog under ``out``.
 
     Rejects are quarantined with their reasons; replayed rows and known
     identifiers add no version; every valid record may add a portal link; new
-    versions bring their dictionary links and distributions; and the periods
-    of every version on a chain the batch touched are closed again from the
-    complete chains, so the result never depends on the batch split.
+    versions bring their dictionary entries, links and distributions; and the
+    periods of every version on a chain the batch touched are closed again from
+    the complete chains, so the result never depends on the batch split.
+    Stored ids and content never change. Readers see the batch once its
+    completion marker is written, so all of it or nothing.
     """
     spark = batch.sparkSession
-    checked = with_record_errors(batch, portal_ids)
+    checked = materialize(with_record_errors(batch, portal_ids).select("seq", "identifier", "portal_id", "errors"))
     write_batch(record_rejects(checked), out, "rejects", batch_id)
-    valid = checked.where(F.size("errors") == 0).drop("errors")
+    valid = checked.where(F.size("errors") == 0)
 
     stored_versions = read_batches(spark, out, "versions", VERSION_SCHEMA, before=batch_id).drop(BATCH)
     stored_links = read_batches(spark, out, "links", LINK_SCHEMA, before=batch_id).drop(BATCH)
 
-    new_versions = ds.first_records(valid).join(stored_versions.select("identifier"), "identifier", "left_anti")
-    new_links = ds.portal_links(valid).join(stored_links, ["identifier", "portal_id"], "left_anti")
-    write_batch(new_versions, out, "versions", batch_id)
-    write_batch(new_links, out, "links", batch_id)
-    written = read_batches_including(spark, out, "versions", VERSION_SCHEMA, batch_id)
-    write_batch(ds.name_links(written, "keyword", "keyword"), out, "keywords", batch_id)
-    write_batch(ds.name_links(written, "theme", "theme"), out, "themes", batch_id)
-    write_batch(ds.publisher_links(written).select("identifier", "publisher"), out, "publishers", batch_id)
+    new = ds.first_seqs(valid).join(stored_versions.select("identifier"), "identifier", "left_anti")
+    write_batch(ds.first_records(batch, _next_ids(new, stored_versions, ["first_seq"])), out, "versions", batch_id)
+    write_batch(ds.portal_links(valid).join(stored_links, ["identifier", "portal_id"], "left_anti"), out, "links", batch_id)
+    written = read_batches_including(spark, out, "versions", VERSION_SCHEMA, batch_id).drop(BATCH)
+    new_links = read_batches_including(spark, out, "links", LINK_SCHEMA, batch_id).drop(BATCH)
+    _extend_dictionaries(spark, written, out, batch_id)
     write_batch(ds.distribution_rows(written), out, "distributions", batch_id)
 
-    all_versions = stored_versions.unionByName(written.drop(BATCH))
-    all_links = stored_links.unionByName(read_batches_including(spark, out, "links", LINK_SCHEMA, batch_id).drop(BATCH))
-    chain_of = all_versions.select("identifier", "portal_dataset_id")
-    touched = (read_batches_including(spark, out, "links", LINK_SCHEMA, batch_id).join(chain_of, "identifier")
-               .select("portal_dataset_id", "portal_id").distinct())
-    members = (all_links.join(chain_of, "identifier")
-               .join(touched, ["portal_dataset_id", "portal_id"], "left_semi")
-               .select("identifier").distinct())
-    member_chains = (all_links.join(members, "identifier", "left_semi").join(chain_of, "identifier")
-                     .select("portal_dataset_id", "portal_id").distinct())
-    chain_links = (all_links.join(chain_of, "identifier")
-                   .join(member_chains, ["portal_dataset_id", "portal_id"], "left_semi")
-                   .select("identifier", "portal_id"))
+    chained = ["identifier", "portal_dataset_id", "modified", "version", "version_period"]
+    all_versions = stored_versions.select(*chained).unionByName(written.select(*chained))
+    all_links = stored_links.unionByName(new_links).join(all_versions.select("identifier", "portal_dataset_id"), "identifier")
+    chain = ["portal_dataset_id", "portal_id"]
+    touched = new_links.join(all_versions.select("identifier", "portal_dataset_id"), "identifier").select(*chain).distinct()
+    members = materialize(all_links.join(touched, chain, "left_semi").select("identifier").distinct())
+    member_chains = all_links.join(members, "identifier", "left_semi").select(*chain).distinct()
+    chain_links = all_links.join(member_chains, chain, "left_semi").select("identifier", "portal_id")
     chain_versions = all_versions.join(chain_links.select("identifier").distinct(), "identifier", "left_semi")
     reclosed = close_periods(chain_versions, chain_links).join(members, "identifier", "left_semi")
-    fresh = written.select("identifier", "version_period").join(reclosed.select("identifier"), "identifier",
-                                                                "left_anti")
-    write_batch(reclosed.unionByName(fresh), out, "periods", batch_id)
+    unlinked = written.select("identifier", "version_period").join(members, "identifier", "left_anti")
+    before = latest_periods(spark, out, batch_id).withColumnRenamed("version_period", "_before")
+    changed = (reclosed.unionByName(unlinked).join(before, "identifier", "left")
+               .where(~F.col("version_period").eqNullSafe(F.col("_before"))).drop("_before"))
+    write_batch(changed, out, "periods", batch_id)
     commit_batch(spark, out, batch_id)
 
 
+def latest_periods(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """``(identifier, version_period)`` as last closed (by batches below ``before`` if given)."""
+    return (read_batches(spark, out, "periods", PERIOD_SCHEMA, before=before)
+            .groupBy("identifier").agg(F.max_by("version_period", BATCH).alias("version_period")))
+
+
+def batch_changes(spark: SparkSession, out: str, batch_id: int) -> DataFrame:
+    """Every version that a batch added, linked to a further portal or gave another period:
+    ``identifier, is_new, new_portals, version_period``, with the period after the batch."""
+    def of_batch(table: str, schema: str, is_new: bool, portals: int) -> DataFrame:
+        return read_batches_including(spark, out, table, schema, batch_id).select(
+            "identifier", F.lit(is_new).alias("is_new"), F.lit(portals).cast("long").alias("new_portals"))
+
+    touched = (of_batch("versions", VERSION_SCHEMA, True, 0).unionByName(of_batch("links", LINK_SCHEMA, False, 1))
+               .unionByName(of_batch("periods", PERIOD_SCHEMA, False, 0))
+               .groupBy("identifier").agg(F.max("is_new").alias("is_new"), F.sum("new_portals").alias("new_portals")))
+    return touched.join(latest_periods(spark, out, batch_id + 1), "identifier")
+
+
 def read_batches_including(spark: SparkSession, out: str, table: str, schema: str, batch_id: int) -> DataFrame:
     """Rows of ``table`` written by ``batch_id`` itself (not yet committed)."""
     return spark.read.schema(f"{schema}, {BATCH} long").parquet(f"{out.rstrip('/')}/{table}").where(F.col(BATCH) == batch_id)
@@ -213,10 +259,6 @@ def dataset_stream(records: DataFrame, portal_ids: DataFrame, out: str, checkpoi
 
 
 def read_dataset_versions(spark: SparkSession, out: str) -> DataFrame:
-    """Stored versions with their newest closed period:
-    ``identifier, portal_dataset_id, title, modified, version, version_period, first_seq``."""
+    """Stored versions with their ``id`` and their newest closed period."""
     versions = read_batches(spark, out, "versions", VERSION_SCHEMA).drop(BATCH, "version_period")
-    periods = (read_batches(spark, out, "periods", PERIOD_SCHEMA)
-               .groupBy("identifier").agg(F.max_by("version_period", BATCH).alias("version_period")))
-    return versions.join(periods, "identifier").select(
-        "identifier", "portal_dataset_id", "title", "modified", "version", "version_period", "first_seq")
+    return versions.join(latest_periods(spark, out), "identifier").select("id", *ds.VERSION_COLUMNS)
