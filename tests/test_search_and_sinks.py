@@ -128,6 +128,5 @@ def test_stream_batch_replay_adds_nothing(spark):
     ingest.ingest_dataset_batch(second, portal_ids, out, 1)
     twice = sorted(tuple(r) for r in ingest.read_dataset_versions(spark, out).collect())
     assert once == twice
-    batch = small_catalog(spark).dataset.select(
-        "identifier", "portal_dataset_id", "title", "modified", "version", "version_period", "first_seq")
+    batch = small_catalog(spark).dataset
     assert once == sorted(tuple(r) for r in batch.collect())

@@ -208,6 +208,32 @@ def multipolygon_crosses_itself(canonical: Column) -> Column:
     return F.exists(canonical, lambda poly: F.exists(poly, ring_crosses_itself))
 
 
+def _ring_position(r: Column, p: Column) -> tuple[Column, Column]:
+    """Whether ``p`` lies on the (open, cyclic) ring, and whether an odd number of edges lies to its right."""
+    edges = F.sequence(F.lit(0), F.size(r) - 1)
+
+    def touches(i: Column) -> Column:
+        a, b = _at(r, i), _at(r, i + 1)
+        return ((_cross(a, b, p) == 0.0) & p[0].between(F.least(a[0], b[0]), F.greatest(a[0], b[0]))
+                & p[1].between(F.least(a[1], b[1]), F.greatest(a[1], b[1])))
+
+    def right(i: Column) -> Column:
+        a, b = _at(r, i), _at(r, i + 1)
+        side = _cross(a, b, p)
+        return ((a[1] <= p[1]) & (p[1] < b[1]) & (side > 0)) | ((b[1] <= p[1]) & (p[1] < a[1]) & (side < 0))
+
+    return F.exists(edges, touches), F.size(F.filter(edges, right)) % 2 == 1
+
+
+def polygon_covers(polygon: Column, p: Column) -> Column:
+    """True when ``[x, y]`` lies in or on a canonical polygon and not strictly inside one of its holes."""
+    def strictly_inside(hole: Column) -> Column:
+        on, odd = _ring_position(hole, p)
+        return odd & ~on
+    on, odd = _ring_position(polygon[0], p)
+    return (on | odd) & ~F.exists(F.slice(polygon, 2, F.size(polygon)), strictly_inside)
+
+
 def shape_key(canonical: Column) -> Column:
     """Text key of a canonical MultiPolygon (SHA-256 of its exact JSON form)."""
     return F.sha2(F.to_json(F.struct(canonical.alias("c"))), 256)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vercat.functions.geo import point_geojson
 from vercat.operators import ids
-from vercat.plans import analysis, history, quality, reports, search, validation, views
+from vercat.plans import analysis, history, places, quality, reports, search, validation, views
 from vercat.plans import datasets as ds
 from vercat.plans.catalog import Catalog
 from vercat.plans.portals import parse_location_files
@@ -233,6 +233,13 @@ def clean_coverages(spark: SparkSession, base: str) -> DataFrame:
     return ds.clean_coverages(normalized).select("spatial", "shape_key", "status")
 
 
+def datasets_covering_places(spark: SparkSession, base: str) -> DataFrame:
+    """Current datasets, the later feed included, whose coverage contains each location."""
+    inputs = Inputs(spark, base)
+    records = inputs.dataset_records.unionByName(inputs.feed_records.drop("harvested_at"))
+    return places.datasets_covering_places(Catalog(records, inputs.portals, inputs.platform_list, inputs.location_files))
+
+
 def geometries_to_geojson(spark: SparkSession, base: str) -> DataFrame:
     """Location points rendered as GeoJSON text with at most six decimals."""
     locations, _ = parse_location_files(Inputs(spark, base).location_files)
