@@ -149,10 +149,11 @@ def _rotate_to(r: Column, start: Column) -> Column:
 
 def _least_rotation(r: Column) -> Column:
     """The least of the ring's readings that start at a visit of the least vertex, in either direction."""
-    def least_reading(ring: Column) -> Column:
-        starts = F.filter(F.sequence(F.lit(1), F.size(ring)), lambda i: F.element_at(ring, i) == F.array_min(ring))
+    def least_reading(ring: Column, low: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(1), F.size(ring)), lambda i: F.element_at(ring, i) == low)
         return F.array_min(F.transform(starts, lambda i: _rotate_to(ring, i)))
-    return F.least(least_reading(r), least_reading(F.reverse(r)))
+    return let(F.array_min(r), lambda low: F.least(
+        least_reading(r, low), let(F.reverse(r), lambda back: least_reading(back, low))))
 
 
 def clean_ring(r: Column) -> Column:
