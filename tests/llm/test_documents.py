@@ -200,6 +200,13 @@ def test_repeated_passages_leave_the_later_document(spark):
     assert line_dedup.without_repeated_passages(frame(spark, [])).count() == 0
 
 
+def test_passage_whose_parts_others_had_first(spark):
+    a, b, c = (words(910 + i, 20) for i in range(3))
+    rows = [(1, f"{a}\n{b}"), (2, f"{b}\n{c}"), (3, f"{a}\n{b}\n{c}"), (4, f"{words(4, 9)}\n{a}\n{b}\n{c}"), (5, f"{c}\n{words(5, 9)}\n{a}")]
+    found = line_dedup.without_repeated_passages(frame(spark, [(i, t, "en", "a", 1, "", 1, "") for i, t in rows])).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == dict(rows) | {4: words(4, 9)}
+
+
 def test_patience_alignment():
     assert line_dedup.patience_pairs(list("abcde"), list("xbcye")) == [(1, 1), (2, 2), (4, 4)]
     assert line_dedup.patience_pairs(list("aab"), list("ab")) == [(0, 0), (2, 1)]

@@ -6,7 +6,9 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,6 +102,27 @@ def repeated_lines(a: list, b: list, words: list[int], min_words: int) -> list[i
     return sorted(out)
 
 
+def run_keys(lines: np.ndarray, words: np.ndarray, min_words: int) -> list[int]:
+    """Hashes of the shortest runs of at least ``min_words`` words that begin, or end, at each line.
+
+    Every line of a longer block lies in such a run inside the block. Lines
+    without words must be left out.
+    """
+    upto = np.concatenate(([0], np.cumsum(words)))
+    ends = np.searchsorted(upto, upto + min_words)
+    starts = np.searchsorted(upto, upto - min_words, side="right") - 1
+    runs = {(i, int(e)) for i, e in enumerate(ends) if e < len(upto)} | {(int(s), i) for i, s in enumerate(starts) if s >= 0}
+    return [xxhash.xxh64_intdigest(lines[s:e].tobytes()) - (1 << 63) for s, e in runs]
+
+
+def _keyed(min_words: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            yield b[["id", "content"]].astype({"id": "Int64"}).assign(
+                keys=[run_keys(np.asarray(x, np.int64), np.asarray(w, np.int64), min_words) for x, w in zip(b["lines"], b["words"])])
+    return run
+
+
 def _aligned(min_words: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -118,8 +141,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``(id, content, gone)``: the line numbers, from 0, that each document should lose.
 
     A document is known by its id and a hash of its text. Two documents overlap
-    if they share a line of ``min_words`` words or two adjacent lines, both of
-    which are rare unless copied; every repeated block has one. A document is
+    if they share a run of lines with ``min_words`` words, which is rare unless
+    copied; runs cover every line of a repeated block. A document is
     aligned with the first holder of each of its keys, never with all other holders,
     so the pairs grow with the lines however often a passage occurs. A line's
     first holder keeps it.
@@ -130,10 +153,9 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             .select("id", "content", F.col("s.place").alias("places"), F.col("s.line").alias("lines"), F.col("s.words").alias("words"))
             .where(F.size("lines") > 0))
     rows = materialize(rows.dropDuplicates(["id", "content"]))
-    keys = F.expr(f"concat(filter(lines, (x, i) -> words[i] >= {min_words}), "
-                  "transform(slice(lines, 1, size(lines) - 1), (x, i) -> xxhash64(x, lines[i + 1])))")
     rank = F.struct(F.col("id").isNull().alias("none"), "id", "content")
-    keyed = rows.select(rank.alias("own"), F.explode(F.array_distinct(keys)).alias("key"))
+    keyed = (rows.select("id", "content", "lines", "words").mapInPandas(_keyed(min_words), "id long, content long, keys array<long>")
+             .select(rank.alias("own"), F.explode(F.array_distinct("keys")).alias("key")))
     first = keyed.groupBy("key").agg(F.min("own").alias("first"), F.max("own").alias("_last")).where("first < _last")
     pairs = keyed.join(first.select("key", "first"), "key").where("own <> first").select("own", "first").distinct()
     pairs = pairs.select(F.col("own.id").alias("b"), F.col("own.content").alias("b_content"),
