@@ -18,7 +18,7 @@ from vercat.plans import datasets as ds
 from vercat.plans.catalog import Catalog
 from vercat.plans.portals import parse_location_files
 from vercat.session import materialize, scratch_dir
-from vercat.sinks.export import export_json_lines
+from vercat.sinks.export import export_json_lines, read_json_lines, with_differences
 from vercat.sources.tables import Inputs
 from vercat.streaming import ingest
 
@@ -27,6 +27,13 @@ def _cat(spark: SparkSession, base: str) -> Catalog:
     return Catalog.from_inputs(spark, base)
 
 
+def _with_feed(spark: SparkSession, base: str) -> Catalog:
+    """The catalog after the later feed was ingested too."""
+    inputs = Inputs(spark, base)
+    records = inputs.dataset_records.unionByName(inputs.feed_records.drop("harvested_at"))
+    return Catalog(records, inputs.portals, inputs.platform_list, inputs.location_files)
+
+
 # ----------------------------------------------------------------- ingest
 
 def ingest_datasets(spark: SparkSession, base: str) -> DataFrame:
@@ -235,9 +242,7 @@ def clean_coverages(spark: SparkSession, base: str) -> DataFrame:
 
 def datasets_covering_places(spark: SparkSession, base: str) -> DataFrame:
     """Current datasets, the later feed included, whose coverage contains each location."""
-    inputs = Inputs(spark, base)
-    records = inputs.dataset_records.unionByName(inputs.feed_records.drop("harvested_at"))
-    return places.datasets_covering_places(Catalog(records, inputs.portals, inputs.platform_list, inputs.location_files))
+    return places.datasets_covering_places(_with_feed(spark, base))
 
 
 def geometries_to_geojson(spark: SparkSession, base: str) -> DataFrame:
@@ -359,6 +364,21 @@ def export_documents(spark: SparkSession, base: str, out: str | None = None) ->
     return export_json_lines(docs, ["portal", "identifier"], out or scratch_dir(spark, "documents-json"))
 
 
+def export_documents_roundtrip(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Export the latest documents, read the files back and name each column that came back different."""
+    docs = materialize(views.latest_dataset_documents(_cat(spark, base)))
+    path = out or scratch_dir(spark, "documents-json")
+    export_json_lines(docs, ["portal", "identifier"], path)
+    return with_differences(read_json_lines(spark, path, docs.schema), docs, ["portal", "identifier"], ["spatial"])
+
+
+def publish_reports(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Refresh the stored views, ingest the later feed, then publish all reports as of that refresh."""
+    stored, cat = scratch_dir(spark, "views"), _cat(spark, base)
+    views.materialize_views([("latest_by_modified", views.latest_by_modified(cat)), ("portal_summary", views.portal_summary(cat))], stored)
+    return reports.publish_reports(_with_feed(spark, base), stored, out or scratch_dir(spark, "reports"))
+
+
 def materialize_views(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Store latest_by_modified, portal_summary and search_vectors under ``out``, in that order."""
     cat = _cat(spark, base)

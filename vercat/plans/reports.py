@@ -2,6 +2,8 @@
 
 Reports count *current* datasets, i.e. rows of ``latest_by_modified``. Ranks
 are computed by a range-partitioned sort (``rank_rows``), never in one task.
+``current`` and ``summary`` take ``latest_by_modified`` and ``portal_summary``
+as stored earlier; without them a report derives them from the catalog.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from vercat.functions.text import label
 from vercat.operators.ids import rank_rows
 from vercat.plans.catalog import Catalog
 from vercat.plans.views import latest_by_modified, portal_summary
+from vercat.sinks.publish import new_generation, publish, read_published, write_table
 
 
 def _name_ranking(links: DataFrame, name_col: str, current: DataFrame, approximate: bool = False) -> DataFrame:
@@ -24,14 +27,14 @@ def _name_ranking(links: DataFrame, name_col: str, current: DataFrame, approxima
     return rank_rows(agg, [F.col("dataset_count").desc(), F.col("name").asc()])
 
 
-def top_themes(cat: Catalog) -> DataFrame:
+def top_themes(cat: Catalog, current: DataFrame | None = None) -> DataFrame:
     """Theme labels by joined current-dataset rows and distinct portals; case variants merge."""
-    return _name_ranking(cat.themes, "theme", latest_by_modified(cat))
+    return _name_ranking(cat.themes, "theme", current or latest_by_modified(cat))
 
 
-def top_keywords(cat: Catalog) -> DataFrame:
+def top_keywords(cat: Catalog, current: DataFrame | None = None) -> DataFrame:
     """Keyword labels by joined current-dataset rows and distinct portals."""
-    return _name_ranking(cat.keywords, "keyword", latest_by_modified(cat))
+    return _name_ranking(cat.keywords, "keyword", current or latest_by_modified(cat))
 
 
 def approx_top_keywords(cat: Catalog) -> DataFrame:
@@ -44,29 +47,29 @@ def approx_top_keywords(cat: Catalog) -> DataFrame:
     return _name_ranking(cat.keywords, "keyword", latest_by_modified(cat), approximate=True)
 
 
-def top_publishers(cat: Catalog) -> DataFrame:
+def top_publishers(cat: Catalog, current: DataFrame | None = None) -> DataFrame:
     """Publishers by current-dataset rows, grouped by exact text, labelled by ``label``."""
-    current = latest_by_modified(cat).select("identifier").join(cat.publishers, "identifier", "left")
+    current = (current or latest_by_modified(cat)).select("identifier").join(cat.publishers, "identifier", "left")
     agg = current.groupBy("publisher").agg(F.count(F.lit(1)).alias("dataset_count"))
     ranked = rank_rows(agg, [F.col("dataset_count").desc(), F.col("publisher").asc_nulls_first()])
     return ranked.select(label(F.col("publisher")).alias("name"), "publisher", "dataset_count", "rank")
 
 
-def top_portals(cat: Catalog) -> DataFrame:
+def top_portals(cat: Catalog, current: DataFrame | None = None) -> DataFrame:
     """Portal names by current datasets; namesakes merge, no-portal rows form the null group."""
     names = cat.portal.select("portal_id", "name")
-    current = latest_by_modified(cat).select("portal_id").join(names, "portal_id", "left")
+    current = (current or latest_by_modified(cat)).select("portal_id").join(names, "portal_id", "left")
     agg = current.groupBy("name").agg(F.count(F.lit(1)).alias("dataset_count"))
     return rank_rows(agg, [F.col("dataset_count").desc(), F.col("name").asc_nulls_first()])
 
 
-def top_platforms(cat: Catalog) -> DataFrame:
+def top_platforms(cat: Catalog, summary: DataFrame | None = None) -> DataFrame:
     """Platforms by the current datasets of their portals.
 
     ``dataset_count`` sums non-null portal counts (null when all are null and
     then ranked first); ``effective_portal_count`` counts portals with datasets.
     """
-    summary = portal_summary(cat).select("portal_id", "platform", "dataset_count")
+    summary = (summary or portal_summary(cat)).select("portal_id", "platform", "dataset_count")
     platforms = cat.platform_list.select(F.col("name").alias("_pname")).dropDuplicates()
     joined = summary.join(platforms, summary["platform"] == platforms["_pname"], "left")
     agg = joined.groupBy(F.col("_pname").alias("name")).agg(
@@ -77,10 +80,10 @@ def top_platforms(cat: Catalog) -> DataFrame:
     return rank_rows(agg, [F.col("dataset_count").desc_nulls_first(), F.col("name").asc_nulls_first()])
 
 
-def catalog_statistics(cat: Catalog) -> DataFrame:
+def catalog_statistics(cat: Catalog, summary: DataFrame | None = None) -> DataFrame:
     """Six headline counts: datasets (per portal pair), distributions and four dictionaries."""
     parts = [
-        portal_summary(cat).agg(F.sum("dataset_count").cast("long").alias("value")).select(
+        (summary or portal_summary(cat)).agg(F.sum("dataset_count").cast("long").alias("value")).select(
             F.lit("dataset").alias("field"), "value"),
         cat.distributions.agg(F.count(F.lit(1)).alias("value")).select(F.lit("distribution").alias("field"), "value"),
         cat.keywords.select("keyword").distinct().agg(F.count(F.lit(1)).alias("value")).select(
@@ -98,6 +101,36 @@ def catalog_statistics(cat: Catalog) -> DataFrame:
     return out.select("field", F.col("value").cast("long").alias("value"))
 
 
+STATISTICS = ["dataset", "distribution", "keyword", "theme", "publisher", "dataset coverage"]
+
+
+def publish_reports(cat: Catalog, stored_views: str, out: str) -> DataFrame:
+    """Store every ranking and the statistics under ``out``, as of the last refresh of the stored views.
+
+    Current datasets and portal counts are read from ``stored_views``, names and
+    dictionaries from the catalog as it is now. Returns the published lines:
+    ``report, rank, name, value``.
+    """
+    spark = cat.spark
+    current, summary = (read_published(spark, stored_views, v) for v in ("latest_by_modified", "portal_summary"))
+    place = F.array_position(F.array(*map(F.lit, STATISTICS)), F.col("field"))
+    tables = {
+        "top_theme": top_themes(cat, current), "top_keyword": top_keywords(cat, current),
+        "top_publisher": top_publishers(cat, current), "top_portal": top_portals(cat, current),
+        "top_platform": top_platforms(cat, summary),
+        "statistics": catalog_statistics(cat, summary).select(place.alias("rank"), F.col("field").alias("name"), "value"),
+    }
+    generation, lines = new_generation(spark), None
+    for report, table in tables.items():
+        write_table(table, out, report, generation)
+        publish(spark, out, report, generation)
+        value = "value" if report == "statistics" else "dataset_count"
+        own = read_published(spark, out, report).select(
+            F.lit(report).alias("report"), F.col("rank").cast("int").alias("rank"), "name", F.col(value).cast("long").alias("value"))
+        lines = own if lines is None else lines.unionByName(own)
+    return lines
+
+
 def api_usage_summary(usage: DataFrame, apis: DataFrame) -> DataFrame:
     """Calls and last call per called API; uncalled APIs are absent."""
     agg = usage.groupBy(F.col("api_id").alias("id")).agg(

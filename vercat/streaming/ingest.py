@@ -67,7 +67,8 @@ def read_batches(spark: SparkSession, root: str, table: str, schema: str,
     return rows.join(done, BATCH, "left_semi")
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
+def run_batches(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start ``stream`` with ``handler(batch, batch_id)`` for every micro-batch, resuming from ``checkpoint``."""
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -131,7 +132,7 @@ def portal_stream(portals: DataFrame, platforms: DataFrame, locations: DataFrame
         write_batch(result["rejects"], out, "portal_rejects", batch_id)
         commit_batch(spark, out, batch_id)
 
-    return _run(portals, handle, checkpoint, available_now)
+    return run_batches(portals, handle, checkpoint, available_now)
 
 
 def read_portals(spark: SparkSession, out: str) -> DataFrame:
@@ -255,7 +256,7 @@ def dataset_stream(records: DataFrame, portal_ids: DataFrame, out: str, checkpoi
     def handle(batch: DataFrame, batch_id: int) -> None:
         ingest_dataset_batch(batch, portal_ids, out, batch_id)
 
-    return _run(records, handle, checkpoint, available_now)
+    return run_batches(records, handle, checkpoint, available_now)
 
 
 def read_dataset_versions(spark: SparkSession, out: str) -> DataFrame:
