@@ -81,6 +81,20 @@ def test_certified_cutoffs_reject_bad_documents_and_keep_good_ones(spark):
     assert few.where("kept").count() == 3200  # too few labels certify nothing
 
 
+def test_few_hundred_labels_certify_cutoffs_in_every_language(spark):
+    good = [(i, words(i, 60), "de" if i < 260 else "es", "a", 1, "", 1, "") for i in range(520)]
+    bad = [(1000 + i, words(i, 60).replace(" ", "### "), ("de", "es", "fr")[i % 3], "a", 1, "", 1, "") for i in range(60)]
+    marks = labels(spark, [(r[0], int(r[0] < 1000), 0) for r in good + bad])
+    kept = {r["doc_id"] for r in quality_rules.judged_documents(frame(spark, good + bad), marks).where("kept").collect()}
+    assert kept == set(range(520)) | set(range(1002, 1060, 3))  # no good document of the third language is known
+
+
+def test_strata_without_enough_labels_take_no_part_of_the_failure_rate():
+    assert quality_rules._certifiable([214, 47, 36, 30], 0.02, 0.05) == (214, 0.05)
+    assert quality_rules._certifiable([1973, 488, 475, 307], 0.02, 0.05) == (307, 0.0125)
+    assert quality_rules._certifiable([148], 0.02, 0.05)[0] == 149 and quality_rules._certifiable([], 0.02, 0.05)[0] == 1
+
+
 def test_quality_rules_on_odd_rows(spark):
     docs = frame(spark, odd_rows())
     assert quality_rules.judged_documents(docs, labels(spark)).count() == len(odd_rows())

@@ -21,7 +21,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 
 #: The tested statistics: name to (value per document, steps per unit, last level).
-#: A statistic is rounded up to a whole number of steps, its level.
+#: A statistic is rounded up to a whole number of steps, its level. Where labels are few, earlier rules are certified first.
 RULES: dict[str, tuple[str, int, int]] = {
     "symbols_per_word": ("n_symbols / n_words", 20, 60),
     "repeated_words": ("n_repeat_words / n_words", 50, 50),
@@ -122,45 +122,63 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
     return F.when(k < n * p, total).otherwise(1.0)
 
 
+def _certifiable(n_good: list[int], risk: float, failure: float) -> tuple[int, float]:
+    """The fewest good labels that let a stratum certify a cutoff, and each such stratum's part of ``failure``.
+
+    Strata with too few labels to certify anything take no part of it.
+    """
+    for least in sorted(set(n_good)):
+        part = failure / sum(n >= least for n in n_good)
+        if (1 - risk) ** least <= part:
+            return least, part
+    return max(n_good, default=0) + 1, failure
+
+
 def fit_cutoffs(measured: DataFrame, labels: DataFrame, stratum: Column, risk: float = 0.02, failure: float = 0.05,
                 cost: float = 20.0, id_col: str = "doc_id", max_strata: int = 10_000) -> Cutoffs:
     """Choose each stratum's cutoffs from the labelled rows of ``measured``.
 
     With probability ``1 - failure``, over all strata together, a stratum's
-    rules reject at most a share ``risk`` of its good documents. Each rule gets
-    an equal part of ``risk``, and each pair of rule and stratum an equal part
-    of ``failure`` (Bonferroni). Within a pair, cutoffs are tested from the
-    most lenient one on and testing stops at the first that fails, which needs
-    no further correction. Among the certified cutoffs the one wins that
-    rejects most low-quality documents, a good one counting ``cost`` times;
-    where none gains anything, the rule stays off. Strata with few labels
-    certify nothing and reject nothing.
+    rules jointly reject at most a share ``risk`` of its good documents. The
+    strata that can certify a cutoff at all share ``failure`` equally.
+
+    A region beyond a good document's level holds one of the blocks into which
+    the labelled good documents cut their distribution, and the share of good
+    documents in any ``m`` blocks follows one law, whichever rules cut them
+    (Tukey's tolerance regions). So the binomial test of ``m - 1`` rejections
+    covers all rules together. The rules take blocks in turn, in the order of
+    ``RULES``: with the fewest labels only the first is certified, with more
+    all are. Among a rule's certified cutoffs the one wins that rejects most
+    low-quality documents, a good one counting ``cost`` times; where none gains
+    anything, the rule stays off. Strata with few labels certify nothing and
+    reject nothing.
 
     ``labels`` holds ``id_col`` and ``quality`` (1 good, 0 not); null labels
     are ignored, and a document labelled twice counts as good if any label is.
     Documents that fail the base rules are not counted: these cutoffs never
-    see them. What reaches the driver is one row per certified stratum and
-    rule; more than ``max_strata`` strata are an error.
+    see them. What reaches the driver is one row per stratum and rule; more than
+    ``max_strata`` strata are an error.
     """
     judged = (labels.where(F.col("quality").isNotNull() & F.col(id_col).isNotNull())
               .groupBy(F.col(id_col).alias("_id")).agg(F.max("quality").alias("_good")))
-    levels = F.array(*[F.struct(F.lit(r).alias("rule"), _level(r).alias("level")) for r in RULES])
+    levels = F.array(*[F.struct(F.lit(r).alias("rule"), F.lit(i).alias("turn"), _level(r).alias("level")) for i, r in enumerate(RULES)])
     rows = (measured.where(~base_failed()).select(F.col(id_col).alias("_id"), stratum.alias("stratum"), levels.alias("_l"))
             .join(judged, "_id").select("stratum", "_good", F.inline("_l")))
-    counts = rows.groupBy("stratum", "rule", "level").agg(
+    counts = rows.groupBy("stratum", "rule", "turn", "level").agg(
         F.sum(F.when(F.col("_good") == 1, 1).otherwise(0)).alias("good"),
         F.sum(F.when(F.col("_good") == 1, 0).otherwise(1)).alias("bad"))
     pair = Window.partitionBy("stratum", "rule")
     lenient_first = pair.orderBy(F.desc("level"))
     upto = counts.select("*", F.sum("good").over(lenient_first).alias("good_out"), F.sum("bad").over(lenient_first).alias("bad_out"),
                          F.sum("good").over(pair).alias("n_good"))
-    strata = counts.agg(F.count_distinct("stratum")).first()[0]
-    if strata > max_strata:
-        raise ValueError(f"{strata} strata; choose a coarser stratum than one with over {max_strata} values")
-    bound = failure / (max(strata, 1) * len(RULES))
-    tested = upto.withColumn("_p", binomial_tail(F.col("good_out"), F.col("n_good"), risk / len(RULES)))
-    certified = (tested.withColumn("_failed", F.max(F.when(F.col("_p") > bound, 1).otherwise(0)).over(lenient_first))
-                 .where("_failed = 0 and level > 0").withColumn("_gain", F.col("bad_out") - cost * F.col("good_out")))
+    n_good = [r["good"] for r in counts.where("turn = 0").groupBy("stratum").agg(F.sum("good").alias("good")).limit(max_strata + 1).collect()]
+    if len(n_good) > max_strata:
+        raise ValueError(f"over {max_strata} strata; choose a coarser stratum")
+    least, bound = _certifiable(n_good, risk, failure)
+    # The last block that a rule may take with so many good documents beyond its cutoff, counted over all rules.
+    blocks = F.least(F.col("good_out") * len(RULES) + F.col("turn"), F.col("n_good"))
+    certified = (upto.where(F.col("n_good") >= least).where(binomial_tail(blocks, F.col("n_good"), risk) <= bound)
+                 .where("level > 0").withColumn("_gain", F.col("bad_out") - cost * F.col("good_out")))
     best = (certified.where("_gain > 0").groupBy("stratum", "rule")
             .agg(F.max_by("level", F.struct("_gain", "level")).alias("level")))
     return Cutoffs({(r["stratum"], r["rule"]): r["level"] for r in best.collect()})
