@@ -221,7 +221,32 @@ def test_passage_whose_parts_others_had_first(spark):
     assert {r["doc_id"]: r["text"] for r in found} == dict(rows) | {4: words(4, 9)}
 
 
-def test_patience_alignment():
-    assert line_dedup.patience_pairs(list("abcde"), list("xbcye")) == [(1, 1), (2, 2), (4, 4)]
-    assert line_dedup.patience_pairs(list("aab"), list("ab")) == [(0, 0), (2, 1)]
-    assert line_dedup.patience_pairs([], list("ab")) == []
+def test_passages_inside_longer_lines(spark):
+    passage, other = words(920, 50), words(921, 49)
+    p1, p2 = words(922, 30), words(923, 30)
+    rows = [(1, f"{words(1, 9)} {passage} {other}"), (2, f"{words(2, 9)} {passage} end\n{other}"), (3, f"first\n{passage} then {other}"),
+            (4, f"{p1}\n{p2}"), (5, f"{p1}\nx\n{p1}\n{p2}")]
+    found = line_dedup.without_repeated_passages(frame(spark, [(i, t, "en", "a", 1, "", 1, "") for i, t in rows])).collect()
+    expected = dict(rows) | {2: f"{words(2, 9)} end\n{other}", 3: f"first\nthen {other}", 5: f"{p1}\nx"}
+    assert {r["doc_id"]: r["text"] for r in found} == expected
+    assert {r["doc_id"]: r["_removed"] for r in found} == {1: 0, 2: 50, 3: 50, 4: 0, 5: 60}
+
+
+def test_repeated_words_equal_brute_force(spark):
+    rng = random.Random(8)
+    pool = words(930, 400).split()
+    rows = []
+    for i in range(80):
+        text = []
+        for _ in range(rng.randint(1, 4)):
+            at = rng.randrange(380)
+            text += pool[at:at + rng.randint(1, 20)] + [f"own{i}"] * rng.randint(0, 2)
+        rows.append((i, " ".join(text)))
+    seen, expected = {}, {}
+    for i, text in rows:
+        own = text.split()
+        runs = [tuple(own[k:k + 7]) for k in range(len(own) - 6)]
+        gone = {k + d for k, r in enumerate(runs) if seen.setdefault(r, i) != i for d in range(7)}
+        expected[i] = " ".join(w for k, w in enumerate(own) if k not in gone)
+    found = line_dedup.without_repeated_passages(frame(spark, [(i, t, "en", "a", 1, "", 1, "") for i, t in rows]), 7).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == expected != dict(rows)

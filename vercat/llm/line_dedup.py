@@ -1,14 +1,13 @@
-"""Repeated passages removed by aligning overlapping documents line by line."""
+"""Repeated passages removed wherever they stand, found by runs of words that an earlier document has."""
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,175 +17,153 @@ WORD = r"[^\x20\x09-\x0D]+"
 MIN_WORDS = 50
 
 
-def _longest_rise(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The longest run of pairs, given in order of the first number, in which the second rises too."""
-    tops, ends, back = [], [], []
-    for k, (_, j) in enumerate(pairs):
-        at = bisect_left(tops, j)
-        back.append(ends[at - 1] if at else -1)
-        if at == len(tops):
-            tops.append(j)
-            ends.append(k)
-        else:
-            tops[at], ends[at] = j, k
-    out, k = [], ends[-1] if ends else -1
-    while k >= 0:
-        out.append(pairs[k])
-        k = back[k]
-    return out[::-1]
-
-
-def _anchors(a: list, b: list) -> list[tuple[int, int]]:
-    """Pairs of lines that occur once on both sides; if there are none, equal lines in order of occurrence."""
-    once_a, once_b = Counter(a), Counter(b)
-    place = {x: i for i, x in enumerate(a) if once_a[x] == 1 and once_b[x] == 1}
-    if not place:
-        seen: Counter = Counter()
-        place = {}
-        for i, x in enumerate(a):
-            place[x, seen[x]] = i
-            seen[x] += 1
-        seen.clear()
-        numbered = []
-        for x in b:
-            numbered.append((x, seen[x]))
-            seen[x] += 1
-        b = numbered
-    return sorted((place[x], j) for j, x in enumerate(b) if x in place)
-
-
-def patience_pairs(a: list, b: list) -> list[tuple[int, int]]:
-    """Aligned positions of equal lines: unique common lines first, then the stretches between them."""
-    found, open_ = [], [(0, len(a), 0, len(b))]
-    while open_:
-        a0, a1, b0, b1 = open_.pop()
-        while a0 < a1 and b0 < b1 and a[a0] == b[b0]:
-            found.append((a0, b0))
-            a0, b0 = a0 + 1, b0 + 1
-        while a0 < a1 and b0 < b1 and a[a1 - 1] == b[b1 - 1]:
-            a1, b1 = a1 - 1, b1 - 1
-            found.append((a1, b1))
-        if a0 == a1 or b0 == b1:
-            continue
-        i0, j0 = a0, b0
-        anchors = _longest_rise(_anchors(a[a0:a1], b[b0:b1]))
-        for i, j in anchors:
-            found.append((a0 + i, b0 + j))
-            open_.append((i0, a0 + i, j0, b0 + j))
-            i0, j0 = a0 + i + 1, b0 + j + 1
-        if anchors:
-            open_.append((i0, a1, j0, b1))
-    return sorted(found)
-
-
-def repeated_lines(a: list, b: list, words: list[int], min_words: int) -> list[int]:
-    """Positions in ``b`` of blocks of at least ``min_words`` words that ``a`` has too.
-
-    After each alignment its lines are set aside and the rest is aligned
-    again, so passages that stand in another order, or twice, are found as well.
-    """
-    left, out = list(range(len(b))), []
-    while left:
-        blocks: list[list[int]] = []
-        last = None
-        for i, k in patience_pairs(a, [b[j] for j in left]):
-            if last is None or (i, left[k]) != (last[0] + 1, last[1] + 1):
-                blocks.append([])
-            blocks[-1].append(left[k])
-            last = i, left[k]
-        if not blocks:
-            break
-        out.extend(j for block in blocks if sum(words[j] for j in block) >= min_words for j in block)
-        aligned = {j for block in blocks for j in block}
-        left = [j for j in left if j not in aligned]
-    return sorted(out)
-
-
-def run_keys(lines: np.ndarray, words: np.ndarray, min_words: int) -> list[int]:
-    """Hashes of the shortest runs of at least ``min_words`` words that begin, or end, at each line.
-
-    Every line of a longer block lies in such a run inside the block. Lines
-    without words must be left out.
+def over_runs(x: np.ndarray, n: int, join: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """``join`` over the ``n`` neighbours from each position on, in about 2 log n steps over the whole array."""
+    out, covered, power, width = x, 0, x, 1
+    while True:
+        if n & width:
+            size = max(len(power) - covered, 0)
+            out = join(out[:size], power[covered:]) if covered else power
+            covered += width
+        if covered == n:
+            return out
+        size = max(len(power) - width, 0)
+        power, width = join(power[:size], power[width:]), 2 * width
+
+
+def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """One hash for two neighbouring hashes, in this order."""
+    h = a * np.uint64(0x9E3779B97F4A7C15) + b
+    h ^= h >> np.uint64(32)
+    h *= np.uint64(0xD6E8FEB86659FD93)
+    return h ^ (h >> np.uint64(29))
+
+
+def windows(words: np.ndarray, sizes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All runs of ``min_words`` words inside the documents whose word hashes ``words`` holds one after another.
+
+    Returns each run's document, first word, hash and sample. The sample is the
+    least hash of the shorter runs inside, so equal runs have equal samples,
+    and neighbouring runs mostly share theirs.
     """
-    upto = np.concatenate(([0], np.cumsum(words)))
-    ends = np.searchsorted(upto, upto + min_words)
-    starts = np.searchsorted(upto, upto - min_words, side="right") - 1
-    runs = {(i, int(e)) for i, e in enumerate(ends) if e < len(upto)} | {(int(s), i) for i, s in enumerate(starts) if s >= 0}
-    return [xxhash.xxh64_intdigest(lines[s:e].tobytes()) - (1 << 63) for s, e in runs]
+    ends = np.cumsum(sizes)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    at = np.arange(max(len(words) - min_words + 1, 0))
+    at = at[at + min_words <= ends[owner[at]]]
+    part = (min_words + 1) // 2
+    samples = over_runs(over_runs(words, part, _mixed), min_words - part + 1, np.minimum)
+    owner = owner[at]
+    return owner, at - (ends - sizes)[owner], over_runs(words, min_words, _mixed)[at].view(np.int64), samples[at].view(np.int64)
+
+
+def _flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return lists.flatten().to_numpy(zero_copy_only=False), lists.value_lengths().to_numpy(zero_copy_only=False)
+
+
+def _parts(batches: Iterator[pa.RecordBatch], words: int = 1 << 18) -> Iterator[pa.RecordBatch]:
+    """The rows in smaller batches of about so many words, so that a worker's memory stays bounded."""
+    for b in batches:
+        part = np.cumsum(b.column("words").value_lengths().to_numpy(zero_copy_only=False)) // words
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), b.num_rows]
+        yield from (b.slice(s, e - s) for s, e in zip(cuts, cuts[1:]) if e > s)
+
+
+def _sampled(min_words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in _parts(batches):
+            words, sizes = _flat(b.column("words"))
+            owner, _, _, sample = windows(words.view(np.uint64), sizes, min_words)
+            new = np.ones(len(owner), bool)
+            new[1:] = (owner[1:] != owner[:-1]) | (sample[1:] != sample[:-1])
+            yield pa.RecordBatch.from_arrays([b.column("doc").take(pa.array(owner[new])), pa.array(sample[new])], ["doc", "sample"])
+    return run
 
 
 def _keyed(min_words: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            yield b[["id", "content"]].astype({"id": "Int64"}).assign(
-                keys=[run_keys(np.asarray(x, np.int64), np.asarray(w, np.int64), min_words) for x, w in zip(b["lines"], b["words"])])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in _parts(batches):
+            words, sizes = _flat(b.column("words"))
+            owner, place, key, sample = windows(words.view(np.uint64), sizes, min_words)
+            shared = np.isin(sample, _flat(b.column("samples"))[0])
+            rows = pa.array(owner[shared])
+            yield pa.RecordBatch.from_arrays([b.column("id").take(rows), b.column("content").take(rows),
+                                              pa.array(place[shared].astype(np.int32)), pa.array(key[shared])], ["id", "content", "place", "key"])
     return run
 
 
-def _aligned(min_words: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            cut = [repeated_lines(list(x), list(y), list(w), min_words) for x, y, w in zip(b["earlier"], b["lines"], b["words"])]
-            out = pd.DataFrame({"id": b["id"].astype("Int64"), "content": b["content"],
-                                "gone": [[int(p[j]) for j in c] for c, p in zip(cut, b["places"])]})
-            yield out[out["gone"].map(len) > 0]
-    return run
+def without_runs(text: str, starts: list[int], min_words: int) -> tuple[str, int]:
+    """``text`` without the runs of ``min_words`` words that begin at the words ``starts``, and how many words went.
+
+    Of the white space before and after a gap the one with more line breaks stays; at the ends of the text none does.
+    """
+    spans = [m.span() for m in re.finditer(WORD, text)]
+    gaps: list[list[int]] = []
+    for s in sorted(starts):
+        if gaps and s <= gaps[-1][1]:
+            gaps[-1][1] = s + min_words
+        else:
+            gaps.append([s, s + min_words])
+    out, at = [], 0
+    for s, e in gaps:
+        if s:
+            out.append(text[at:spans[s - 1][1]])
+        at = spans[e][0] if e < len(spans) else len(text)
+        if s and e < len(spans):
+            out.append(max(text[spans[s - 1][1]:spans[s][0]], text[spans[e - 1][1]:at], key=lambda x: x.count("\n")))
+    return "".join(out) + text[at:], sum(e - s for s, e in gaps)
 
 
-def _same(a: str, b: str) -> Column:
-    return F.col(a).eqNullSafe(F.col(b))
+def _cut(text: Column, starts: Column, min_words: int) -> Column:
+    @F.pandas_udf("text string, words int")
+    def cut(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([(None, 0) if p is None else without_runs(t, list(p), min_words) for t, p in zip(texts, places)],
+                            columns=["text", "words"])
+    return cut(F.when(starts.isNotNull(), text), starts)
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``(id, content, gone)``: the line numbers, from 0, that each document should lose.
-
-    A document is known by its id and a hash of its text. Two documents overlap
-    if they share a run of lines with ``min_words`` words, which is rare unless
-    copied; runs cover every line of a repeated block. A document is
-    aligned with the first holder of each of its keys, never with all other holders,
-    so the pairs grow with the lines however often a passage occurs. A line's
-    first holder keeps it.
+    """``(id, content, gone)``: the words, from 0, at which each document has ``min_words`` words that an earlier one has.
+
+    A document is known by its id and a hash of its text. First, documents are
+    compared by samples: every run of ``min_words`` words holds one, and few
+    words begin one. Only runs whose sample occurs in several documents are
+    then compared themselves. Each run is held against its first holder, never
+    against all other holders, so the work grows with the words however often a
+    passage occurs. The first holder keeps it.
     """
-    number = F.filter(F.transform(F.split("text", "\n"), lambda x, i: F.struct(
-        i.alias("place"), F.xxhash64(F.trim(x)).alias("line"), F.regexp_count(x, F.lit(WORD)).alias("words"))), lambda x: x["words"] > 0)
-    rows = (docs.where("text IS NOT NULL").select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("content"), number.alias("s"))
-            .select("id", "content", F.col("s.place").alias("places"), F.col("s.line").alias("lines"), F.col("s.words").alias("words"))
-            .where(F.size("lines") > 0))
-    rows = materialize(rows.dropDuplicates(["id", "content"]))
+    hashes = F.transform(F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), ""), lambda x: F.xxhash64(x)).alias("words")
+    own = docs.where("text IS NOT NULL").select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("content"), "text")
+    own = own.withColumn("doc", F.xxhash64(F.col("id").isNull(), "id", "content"))
+    samples = materialize(own.select("doc", hashes).mapInArrow(_sampled(min_words), "doc long, sample long"))
+    shared = samples.groupBy("sample").agg(F.min("doc").alias("_a"), F.max("doc").alias("_b")).where("_a < _b").select("sample")
+    met = samples.join(shared, "sample").groupBy("doc").agg(F.collect_set("sample").alias("samples"))
+    runs = materialize(own.join(met, "doc").select("id", "content", hashes, "samples")
+                       .mapInArrow(_keyed(min_words), "id long, content long, place int, key long"))
     rank = F.struct(F.col("id").isNull().alias("none"), "id", "content")
-    keyed = (rows.select("id", "content", "lines", "words").mapInPandas(_keyed(min_words), "id long, content long, keys array<long>")
-             .select(rank.alias("own"), F.explode(F.array_distinct("keys")).alias("key")))
-    first = keyed.groupBy("key").agg(F.min("own").alias("first"), F.max("own").alias("_last")).where("first < _last")
-    pairs = keyed.join(first.select("key", "first"), "key").where("own <> first").select("own", "first").distinct()
-    pairs = pairs.select(F.col("own.id").alias("b"), F.col("own.content").alias("b_content"),
-                         F.col("first.id").alias("a"), F.col("first.content").alias("a_content"))
-    with_later = pairs.join(rows, _same("b", "id") & (F.col("b_content") == F.col("content"))).drop("b", "b_content")
-    earlier = rows.select(F.col("id").alias("a_id"), F.col("content").alias("a_hash"), F.col("lines").alias("earlier"))
-    both = with_later.join(earlier, _same("a", "a_id") & (F.col("a_content") == F.col("a_hash")))
-    cut = both.select("id", "content", "places", "lines", "words", "earlier").mapInPandas(
-        _aligned(min_words), "id long, content long, gone array<int>")
-    return cut.groupBy("id", "content").agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("gone"))
+    first = runs.groupBy("key").agg(F.min(rank).alias("first"), F.max(rank).alias("_last")).where("first < _last").select("key", "first")
+    return runs.join(first, "key").where(rank != F.col("first")).groupBy("id", "content").agg(F.collect_set("place").alias("gone"))
 
 
 def without_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with ``text`` freed of blocks that an earlier document has, and ``_removed``, the number of lines taken.
+    """``docs`` with ``text`` freed of passages that an earlier document has, and ``_removed``, the number of words taken.
 
-    Earlier means a smaller ``doc_id``, null last. A block is a run of aligned
-    lines with at least ``min_words`` words together; shorter repeats stay. Null and empty texts stay as
-    they are. Rows that repeat an id and text are one document and keep the same lines. An
-    empty table gives no rows. Other columns pass unchanged.
+    Earlier means a smaller ``doc_id``, null last. A passage is any run of at
+    least ``min_words`` equal words, wherever it begins and however it is broken
+    into lines; shorter repeats stay. Null and empty texts stay as they are. Rows that
+    repeat an id and text are one document and keep the same passages. An empty
+    table gives no rows. Other columns pass unchanged.
     """
-    names = [f"`{c}`" for c in docs.columns]
     cut = repeated_passages(docs.select("doc_id", "text"), min_words)
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("_gone", i)), "\n")
     joined = docs.withColumn("_hash", F.xxhash64("text")).join(
         cut.select(F.col("id").alias("_id"), F.col("content").alias("_content"), F.col("gone").alias("_gone")),
         F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_content")), "left")
-    return (joined.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept))
-            .select(*names, F.coalesce(F.size("_gone"), F.lit(0)).alias("_removed")))
+    names = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
+    done = joined.withColumn("_cut", _cut(F.col("text"), F.col("_gone"), min_words))
+    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.col("_cut.text")).alias("text")
+    return done.select(*names, text, F.col("_cut.words").alias("_removed")).select(*[f"`{c}`" for c in docs.columns], "_removed")
 
 
 def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without the passages of 50 or more words that an earlier document has."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    return without_repeated_passages(docs).withColumnRenamed("_removed", "lines_removed")
+    return without_repeated_passages(docs).withColumnRenamed("_removed", "words_removed")
