@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.helpers import DOCS, frame, odd_rows, words
 from vercat.llm import line_dedup, mixing, packing, quality_classifier, quality_rules, sharding, simhash
-from vercat.llm.order import hilbert_index
+from vercat.llm.order import hilbert_index, quantised
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LABELS = "doc_id long, quality int, toxic int"
@@ -46,6 +46,12 @@ def test_shards_hold_equal_row_counts_with_gapless_slots(spark):
     assert sharding.curve_shards(frame(spark, []), 7, sharding.document_dimensions()).count() == 0
 
 
+def test_sources_with_a_common_beginning_fall_in_different_cells(spark):
+    docs = spark.range(40).select(F.concat(F.lit("https://site"), F.col("id") % 4).alias("source"))
+    cell, = quantised(docs, {"source": F.col("source")}, 2)
+    assert {tuple(r) for r in docs.select("source", cell).collect()} == {(f"https://site{i}", i) for i in range(4)}
+
+
 def test_statistics_equal_a_plain_count(spark):
     extra = ["a b c a b c a b c d", "x y\nx y\n \nx y\nz", "# a|b <c> $% & *", "a a a a a"]
     rows = odd_rows() + [(20 + i, t, "en", "a", 1, "", 1, "") for i, t in enumerate(extra)]

@@ -11,30 +11,38 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from vercat.session import materialize
 
 
-def text_rank(c: Column) -> Column:
-    """The first seven UTF-8 bytes as a number, so that numbers sort as the texts do; null counts as empty."""
-    head = F.rpad(F.substring(F.hex(F.encode(F.coalesce(c, F.lit("")), "UTF-8")), 1, 14), 14, "0")
-    return F.conv(head, 16, 10).cast("long")
+def _text_cuts(df: DataFrame, c: Column, shares: list[float]) -> list[str]:
+    """The texts at these shares of the rows, in the full order of the values; null counts as empty."""
+    counts = df.groupBy(F.coalesce(c, F.lit("")).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    fixed, offsets = laid_out(counts, ["_v"], F.col("_n"))
+    upto = fixed.join(F.broadcast(offsets), "_part").select(
+        "_v", (F.col("_before") + F.sum("_n").over(Window.partitionBy("_part").orderBy("_v"))).alias("_upto"))
+    total = fixed.agg(F.sum("_n")).first()[0] or 0
+    found = upto.agg(*[F.min(F.when(F.col("_upto") >= share * total, F.col("_v"))) for share in shares]).first()
+    return [x for x in found if x is not None]
 
 
 def quantised(df: DataFrame, dimensions: dict[str, Column], bits: int, accuracy: int = 1000) -> list[Column]:
     """One column per dimension with its cell, 0 to ``2**bits - 1``; a null value falls in cell 0.
 
-    The cut points are approximate quantiles over all rows of ``df``. They are
+    The cut points are quantiles over all rows of ``df``, approximate for numbers. They are
     ``2**bits - 1`` numbers per dimension, so bringing them to the driver is bounded.
     """
     shares = [i / (1 << bits) for i in range(1, 1 << bits)]
-    found = df.agg(*[F.percentile_approx(c.cast("double"), shares, accuracy).alias(f"_q{i}")
-                     for i, c in enumerate(dimensions.values())]).first()
+    types = df.select(*[c.alias(f"_q{i}") for i, c in enumerate(dimensions.values())]).schema
+    texts = {i for i, f in enumerate(types) if isinstance(f.dataType, StringType)}
+    numbers = [F.percentile_approx(c.cast("double"), shares, accuracy).alias(f"_q{i}") for i, c in enumerate(dimensions.values()) if i not in texts]
+    found = df.agg(*numbers).first() if numbers else None
     cells = []
     for i, c in enumerate(dimensions.values()):
-        value = c.cast("double")
+        value = c if i in texts else c.cast("double")
         cell = F.lit(0)
-        for cut in sorted(set(found[i] or [])):
+        for cut in sorted(set((_text_cuts(df, c, shares) if i in texts else found[f"_q{i}"]) or [])):
             cell = cell + F.when(value > F.lit(cut), 1).otherwise(0)
         cells.append(cell.cast("long"))
     return cells

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vercat.llm.order import hilbert_index, quantised, ranked, text_rank
+from vercat.llm.order import hilbert_index, quantised, ranked
 
 #: Bytes that a stored row takes besides its text.
 ROW_OVERHEAD = 16
@@ -42,8 +42,7 @@ def curve_shards(docs: DataFrame, shards: int, dimensions: dict[str, Column], bi
 
 def document_dimensions() -> dict[str, Column]:
     """The metadata that readers of ``documents`` filter on: language, source and length."""
-    return {"lang": text_rank(F.col("lang")), "source": text_rank(F.col("source")),
-            "length": F.length(F.coalesce(F.col("text"), F.lit("")))}
+    return {"lang": F.col("lang"), "source": F.col("source"), "length": F.length(F.coalesce(F.col("text"), F.lit("")))}
 
 
 def write_shards(docs: DataFrame, placed: DataFrame, out: str, id_col: str = "doc_id") -> None:
