@@ -20,7 +20,8 @@ def test_stages_run_in_order_and_keep_the_columns(spark, tmp_path):
         counts.append(docs.count())
         if k == 1:
             assert docs.where(docs["text"].contains(passage)).count() == 1
-    # The row without an id repeats a line of an earlier document and is left empty; one row appears twice.
-    assert counts[1:4] == [34, 33, 32]
+    # The row without an id repeats an earlier document's words and is left empty. So are rows 21 and 22, which
+    # begin with the first 60 words of documents 5 and 1; one row appears twice.
+    assert counts[1:4] == [34, 31, 30]
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.count() > 0 and "sequence_id" in packed.columns
