@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from vercat.operators.ids import assign_ids
 
 TILE = 5000
+TOGETHER = 16
 #: Weights stay within this, so that the scores of vectors with up to 511 components fit a long.
 MOST = 1 << 27
 
@@ -57,14 +58,25 @@ def best(scores: np.ndarray, k: int) -> np.ndarray:
     return np.concatenate((above, np.flatnonzero(scores == least)[:k - len(above)]))
 
 
+def _listed(rows: np.ndarray, weight: np.ndarray, size: int) -> tuple[np.ndarray | None, np.ndarray]:
+    """A posting list, or no rows and a weight for each of ``size`` rows if it names most of them."""
+    if 2 * len(rows) < size:
+        return rows, weight
+    full = np.zeros(size, np.int32)
+    full[rows] = weight
+    return None, full
+
+
 def _scored(k: int):
     """Each query's ``k`` best rows of a tile.
 
-    The tile's weights become one posting list per term. A query adds the lists of its
-    own terms, times its weights, to a score per row; nothing is skipped.
+    The tile's weights become one posting list per term. Queries add the lists of their own
+    terms, times their weights, to a score per row; nothing is skipped. Some queries
+    go together, so that a posting reaches all their scores at once. A list of most
+    rows is kept as a weight for every row, which needs no scattering.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, postings = None, {}
+        known, postings, most = None, [], 0
         for b in batches:
             for ids, lengths, values, q_ids, q_lengths, q_values in zip(*[c.to_pylist() for c in b.columns]):
                 rows = np.frombuffer(ids, "<i8")
@@ -73,20 +85,28 @@ def _scored(k: int):
                     order = np.argsort(term, kind="stable")
                     cuts = np.flatnonzero(np.diff(term[order])) + 1
                     parts = zip(np.split(row[order], cuts), np.split(weight[order], cuts), np.split(term[order], cuts))
-                    known, postings = (ids, values), {int(t[0]): (r, w) for r, w, t in parts if len(t)}
+                    known, postings = (ids, values), [(int(t[0]), *_listed(r, w, len(rows))) for r, w, t in parts if len(t)]
+                    most = int(np.abs(weight).max(initial=0)) * len(postings)
                 queries = np.frombuffer(q_ids, "<i8")
                 row, term, weight = _sparse(q_lengths, q_values)
-                starts = np.searchsorted(row, np.arange(len(queries) + 1))
+                kind = np.int32 if most * int(np.abs(weight).max(initial=0)) < 1 << 31 else np.int64
+                terms = max([t + 1 for t, _, _ in postings] + [int(term.max(initial=0)) + 1])
                 found = []
-                for q, query in enumerate(queries):
-                    scores = np.zeros(len(rows), np.int64)
-                    for t, w in zip(term[starts[q]:starts[q + 1]].tolist(), weight[starts[q]:starts[q + 1]].tolist()):
-                        if t in postings:
-                            at, own = postings[t]
-                            scores[at] += w * own
-                    others = np.flatnonzero(rows != query)
-                    top = others[best(scores[others], k)]
-                    found.append((np.full(len(top), query), rows[top], scores[top]))
+                for at in range(0, len(queries), TOGETHER):
+                    some = slice(*np.searchsorted(row, (at, at + TOGETHER)))
+                    own = np.zeros((terms, min(TOGETHER, len(queries) - at), 1), kind)
+                    own[term[some], row[some] - at, 0] = weight[some]
+                    scores = np.zeros((own.shape[1], len(rows)), kind)
+                    added = np.empty_like(scores)
+                    for t, listed, w in postings:
+                        if listed is None:
+                            scores += np.multiply(own[t], w, out=added, casting="same_kind")
+                        elif own[t].any():
+                            scores[:, listed] += own[t] * w.astype(kind)
+                    for query, mine in zip(queries[at:at + TOGETHER], scores.astype(np.int64)):
+                        others = np.flatnonzero(rows != query)
+                        top = others[best(mine[others], k)]
+                        found.append((np.full(len(top), query), rows[top], mine[top]))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["query_id", "vec_id", "score"])
     return run
 
