@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vercat.llm import line_dedup, mixing, packing, quality_rules, simhash
+from vercat.llm.names import fresh_name
 from vercat.session import scratch_dir
 
 
@@ -16,8 +17,9 @@ def pass_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out passages that an earlier document has, and documents of which nothing is left."""
-    cut = line_dedup.without_repeated_passages(docs)
-    touched = F.col("_removed") > 0
+    removed = fresh_name(docs, "_removed")
+    cut = line_dedup.without_repeated_passages(docs, removed_col=removed)
+    touched = F.col(removed) > 0
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.when(touched, F.length("text").cast("long")).otherwise(F.col("n_chars")))
     return cut.where(~touched | F.col("text").rlike(line_dedup.WORD)).select(*[F.col(f"`{c}`") for c in docs.columns])
