@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vercat.session import materialize
+from vercat.session import stored
 
 
 def star_edges(memberships: DataFrame, group_col: str, node_col: str) -> DataFrame:
@@ -32,26 +32,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     chains, when no edge is left: each component is then one node, its least. Edges with a null end join nothing.
     The hooks of a pass come from a map-side aggregation and the rest are
     equi-joins, so a hub with very many edges is split across tasks. Each pass
-    is checkpointed; only "is an edge left" reaches the driver.
+    is stored; only "is an edge left" reaches the driver.
     """
-    left = materialize(_contracted(edges.select("src", "dst").where("src IS NOT NULL AND dst IS NOT NULL")))
+    left = stored(_contracted(edges.select("src", "dst").where("src IS NOT NULL AND dst IS NOT NULL")))
     labels = None
     while not left.isEmpty():
         both = left.select("src", "dst").unionByName(left.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        hooks = materialize(both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("_near"))
-                            .select("node", F.least("node", "_near").alias("label")))
+        hooks = stored(both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("_near"))
+                       .select("node", F.least("node", "_near").alias("label")))
         roots, moving = hooks, True
         while moving:
             ends = roots.select(F.col("node").alias("label"), F.col("label").alias("_next"))
-            further = materialize(roots.join(ends, "label").select(
+            further = stored(roots.join(ends, "label").select(
                 "node", F.col("_next").alias("label"), (F.col("_next") != F.col("label")).alias("_moved")))
             moving = not further.where("_moved").isEmpty()
             roots = further.drop("_moved")
         sources = roots.select(F.col("node").alias("src"), F.col("label").alias("_a"))
         targets = roots.select(F.col("node").alias("dst"), F.col("label").alias("_b"))
-        left = materialize(_contracted(left.join(sources, "src").join(targets, "dst")
-                                       .select(F.col("_a").alias("src"), F.col("_b").alias("dst"))))
-        labels = roots if labels is None else materialize(_followed(labels, roots))
+        left = stored(_contracted(left.join(sources, "src").join(targets, "dst")
+                                  .select(F.col("_a").alias("src"), F.col("_b").alias("dst"))))
+        labels = roots if labels is None else stored(_followed(labels, roots))
     if labels is None:
         labels = left.select(F.col("src").alias("node"), F.col("dst").alias("label"))
     return labels.select("node", F.col("label").alias("component"))

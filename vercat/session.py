@@ -81,6 +81,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to a folder of its own in the checkpoint folder and read back, for steps of a loop.
+
+    A checkpoint hands on the estimated size of its plan, and every join multiplies
+    the sizes of its sides: after some rounds of a loop the estimate alone, a whole number of
+    millions of digits, fills the driver. Files have a size of their own.
+    """
+    path = scratch_dir(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def persist(df: DataFrame) -> DataFrame:
     """Keep a deterministic intermediate result for reuse by several branches."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)
