@@ -11,6 +11,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PATH, WORDS, SHAPE, HIDDEN = 128, 32, 5, 16
 INPUT = PATH + WORDS + SHAPE
@@ -300,8 +301,10 @@ def main_texts(pages: DataFrame) -> DataFrame:
     Null, empty and text-free pages give an empty text. Repeated rows give the
     same text. An empty table gives no rows. Other columns are ignored.
     """
-    return pages.select("page_id", "url", "html").mapInPandas(
-        _texts(trained_labeller()), "page_id long, url string, text string, n_chars long")
+    # Ids travel as text: pandas turns whole numbers beside a null into floats, which can't hold them all.
+    found = pages.select(F.col("page_id").cast("string").alias("page_id"), "url", "html").mapInPandas(
+        _texts(trained_labeller()), "page_id string, url string, text string, n_chars long")
+    return found.withColumn("page_id", F.col("page_id").cast("long"))
 
 
 def main_text_of_pages(spark: SparkSession, folder: str) -> DataFrame:

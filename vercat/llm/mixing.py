@@ -132,12 +132,12 @@ def mixed_rows(docs: DataFrame) -> DataFrame:
     The choice is made on ids and text hashes, and the texts join it once. Rows
     that repeat an id and text are taken alike.
     """
-    hashed = docs.withColumn("_hash", F.xxhash64("text"))
-    times = (mixed(hashed, columns=["doc_id", "_hash"]).where("copies > 0")
-             .groupBy(F.col("doc_id").alias("_id"), F.col("_hash").alias("_content")).agg(F.max("copies").alias("_copies")))
-    taken = hashed.join(times, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_content")))
-    return (taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+    hashed = docs.select("doc_id", "text", "source", F.xxhash64("text").alias("content"))
+    times = (mixed(hashed, columns=["doc_id", "content"]).where("copies > 0")
+             .groupBy(F.col("doc_id").alias("taken_id"), F.col("content").alias("taken_content")).agg(F.max("copies").alias("copies")))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("content"))
+    taken = rows.join(times, F.col("id").eqNullSafe(F.col("taken_id")) & (F.col("content") == F.col("taken_content")))
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

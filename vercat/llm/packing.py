@@ -114,8 +114,7 @@ def _pieces(length: int, width: int):
                     size = min(n - start, length - offset)
                     out.append((doc, start, size, zlib.crc32(ids[start:start + size]), n, sequence, offset))
                     start += size
-            frame = pd.DataFrame(out, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
-            yield frame.astype({"doc_id": "Int64"})
+            yield pd.DataFrame(out, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
     return run
 
 
@@ -136,16 +135,18 @@ def packed(docs: DataFrame, tokenizer: str, length: int = SEQUENCE, bits: int =
     """
     width = word_ids(tokenizer).dtype.itemsize
     fields = ", ".join(f"p{d} double" for d in range(DIMENSIONS))
-    text = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    tokens = materialize(text.mapInPandas(_tokenised(tokenizer), f"doc_id long, ids binary, n long, {fields}"))
+    # Ids travel as text: pandas turns whole numbers beside a null into floats, which can't hold them all.
+    text = docs.select(F.col("doc_id").cast("long").cast("string").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    tokens = materialize(text.mapInPandas(_tokenised(tokenizer), f"doc_id string, ids binary, n long, {fields}"))
     tokens = tokens.withColumn("row", F.monotonically_increasing_id())
     cells = quantised(tokens, {f"p{d}": F.col(f"p{d}") for d in range(DIMENSIONS)}, bits)
     order = tokens.select("row", "n", hilbert_index(cells, bits).alias("curve"), *[f"p{d}" for d in range(DIMENSIONS)])
     fixed, offsets = laid_out(order, ["curve", "p0", "row"], F.col("n"))
     starts = fixed.join(F.broadcast(offsets), "_part").select("row", "n", "_before").mapInPandas(_starts, "row long, at long")
     placed = tokens.select("row", "doc_id", "ids", "n").join(starts, "row").select("doc_id", "ids", "n", "at")
-    return placed.mapInPandas(_pieces(length, width), "doc_id long, start long, length long, ids_crc32 long, "
-                              "doc_tokens long, sequence_id long, offset long")
+    pieces = placed.mapInPandas(_pieces(length, width), "doc_id string, start long, length long, ids_crc32 long, "
+                                "doc_tokens long, sequence_id long, offset long")
+    return pieces.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def default_tokenizer() -> str:

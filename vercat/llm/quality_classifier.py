@@ -118,18 +118,19 @@ def scored(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, folds: in
     are ignored; a document labelled twice counts as good if any label is.
     Null ids are never held out. An empty table gives no rows.
     """
-    text = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    held = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 0, F.lit(False))
-    rows = materialize(text.mapInPandas(_statistics, "doc_id long, x array<double>")).withColumn("held_out", held)
-    judged = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.max("quality").cast("int").alias("good"))
+    # Ids travel as text: pandas turns whole numbers beside a null into floats, which can't hold them all.
+    text = docs.select(F.col("doc_id").cast("long").cast("string").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    held = F.coalesce(F.crc32(F.col("doc_id").cast("binary")) % folds == 0, F.lit(False))
+    rows = materialize(text.mapInPandas(_statistics, "doc_id string, x array<double>")).withColumn("held_out", held)
+    judged = labels.where("quality IS NOT NULL").groupBy(F.col("doc_id").cast("long").cast("string").alias("doc_id")).agg(F.max("quality").cast("int").alias("good"))
     known = rows.where(~F.col("held_out")).join(judged, "doc_id").select("good", "x")
     sums = (known.mapInPandas(_moments, "good int, i int, v double").groupBy("good", "i").agg(F.sum("v").alias("v"))).collect()
     moments: dict[int, np.ndarray] = {}
     for r in sums:
         moments.setdefault(r["good"], np.zeros((FEATURES + 1) ** 2))[r["i"]] = r["v"]
     model = fitted({k: m.reshape(FEATURES + 1, FEATURES + 1) for k, m in moments.items()})
-    out = rows.select("doc_id", "held_out", "x").mapInPandas(_scored(model), "doc_id long, held_out boolean, score double")
-    return out.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+    out = rows.select("doc_id", "held_out", "x").mapInPandas(_scored(model), "doc_id string, held_out boolean, score double")
+    return out.withColumn("doc_id", F.col("doc_id").cast("long")).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def documents_by_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -206,7 +206,8 @@ def judged_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def kept_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass the base rules and the certified cutoffs, with their columns."""
     cutoffs = fit_cutoffs(with_statistics(docs.select("doc_id", "text", "lang")).drop("text"), labels, language())
-    return (with_statistics(docs).where(~base_failed() & cutoffs.accepts(language())).select(*[F.col(f"`{c}`") for c in docs.columns]))
+    rows = with_statistics(docs.select(F.struct("*").alias("row")), "row.text")
+    return rows.where(~base_failed() & cutoffs.accepts(language("row.lang"))).select("row.*")
 
 
 def documents_by_quality_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -183,10 +183,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, bits: int = MAX_BITS, id_
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 4, bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one row of each near-duplicate group, the one with the smallest ``doc_id``."""
-    keepers = near_duplicates(docs, shingle, bits).select(F.col("keeper.id").alias("_id"), F.col("keeper.content").alias("_content")).distinct()
-    named = docs.withColumn("_hash", F.xxhash64("text"))
-    kept = named.join(keepers, F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_content")), "left_semi")
-    return kept.dropDuplicates(["doc_id", "_hash"]).select(*[F.col(f"`{c}`") for c in docs.columns])
+    keepers = near_duplicates(docs, shingle, bits).select(F.col("keeper.id").alias("kept_id"), F.col("keeper.content").alias("kept_content")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("content"))
+    kept = rows.join(keepers, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("content") == F.col("kept_content")), "left_semi")
+    return kept.dropDuplicates(["id", "content"]).select("row.*")
 
 
 def documents_by_simhash(spark: SparkSession, folder: str) -> DataFrame:
