@@ -17,6 +17,7 @@ from vercat.plans import analysis, history, places, quality, reports, search, va
 from vercat.plans import datasets as ds
 from vercat.plans.catalog import Catalog
 from vercat.plans.portals import parse_location_files
+from vercat.plans.stored import open_catalog
 from vercat.session import materialize, scratch_dir
 from vercat.sinks.export import export_json_lines, read_json_lines, with_differences
 from vercat.sources.tables import Inputs
@@ -24,40 +25,27 @@ from vercat.streaming import ingest
 
 
 def _cat(spark: SparkSession, base: str) -> Catalog:
-    return Catalog.from_inputs(spark, base)
+    """The stored catalog of ``dataset_records``."""
+    return open_catalog(spark, base)
 
 
 def _with_feed(spark: SparkSession, base: str) -> Catalog:
-    """The catalog after the later feed was ingested too."""
-    inputs = Inputs(spark, base)
-    records = inputs.dataset_records.unionByName(inputs.feed_records.drop("harvested_at"))
-    return Catalog(records, inputs.portals, inputs.platform_list, inputs.location_files)
+    """The stored catalog after the later feed was ingested too."""
+    return open_catalog(spark, base, with_feed=True)
 
 
 # ----------------------------------------------------------------- ingest
 
 def ingest_datasets(spark: SparkSession, base: str) -> DataFrame:
     """Ingest all records into a new stored catalog; its versions with closed periods, one row per identifier."""
-    return ingest.read_dataset_versions(spark, _stored_catalog(spark, Inputs(spark, base)))
-
-
-def _stored_catalog(spark: SparkSession, inputs: Inputs) -> str:
-    """The folder of a new catalog that holds ``dataset_records``."""
-    out = scratch_dir(spark, "catalog")
-    ingest.ingest_dataset_batch(inputs.dataset_records, _portal_ids(inputs), out, 0)
-    return out
-
-
-def _portal_ids(inputs: Inputs) -> DataFrame:
-    return inputs.portals.where(F.col("url").isNotNull()).select("portal_id")
+    inputs, out = Inputs(spark, base), scratch_dir(spark, "catalog")
+    ingest.ingest_dataset_batch(inputs.dataset_records, inputs.portals.where(F.col("url").isNotNull()).select("portal_id"), out, 0)
+    return ingest.read_dataset_versions(spark, out)
 
 
 def extend_catalog(spark: SparkSession, base: str) -> DataFrame:
     """Ingest the later feed into the stored catalog; every version that this added or altered."""
-    inputs = Inputs(spark, base)
-    out = _stored_catalog(spark, inputs)
-    ingest.ingest_dataset_batch(inputs.feed_records, _portal_ids(inputs), out, 1)
-    return ingest.batch_changes(spark, out, 1)
+    return ingest.batch_changes(spark, open_catalog(spark, base, with_feed=True).folder, 1)
 
 
 def ingest_portals(spark: SparkSession, base: str) -> DataFrame:
