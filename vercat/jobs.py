@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vercat.functions.geo import point_geojson
 from vercat.operators import ids
-from vercat.plans import analysis, history, places, quality, reports, search, validation, views
+from vercat.plans import analysis, history, places, quality, refresh, reports, search, validation, views
 from vercat.plans import datasets as ds
 from vercat.plans.catalog import Catalog
 from vercat.plans.portals import parse_location_files
@@ -369,12 +369,15 @@ def publish_reports(spark: SparkSession, base: str, out: str | None = None) -> D
 
 def materialize_views(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Store latest_by_modified, portal_summary and search_vectors under ``out``, in that order."""
-    cat = _cat(spark, base)
-    return views.materialize_views([
-        ("latest_by_modified", views.latest_by_modified(cat)),
-        ("portal_summary", views.portal_summary(cat)),
-        ("search_vectors", search.search_vectors(cat)),
-    ], out or scratch_dir(spark, "views"))
+    return refresh.store_views(_cat(spark, base), out or scratch_dir(spark, "views"))
+
+
+def refresh_views(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Store the views, ingest the later feed, then bring the views up to date; every changed row."""
+    stored = out or scratch_dir(spark, "views")
+    refresh.store_views(_cat(spark, base), stored)
+    return refresh.refresh_views(_with_feed(spark, base), stored)
+
 
 __all__ = [name for name, value in dict(globals()).items()
            if callable(value) and not name.startswith("_") and getattr(value, "__module__", "") == __name__]

@@ -7,6 +7,7 @@ store: a report touches the few columns it needs, and never the raw records.
 
 from __future__ import annotations
 
+from copy import copy
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,24 @@ class StoredCatalog(Catalog):
             raise FileNotFoundError(f"{folder} holds no completed batch{'' if as_of is None else f' {as_of}'}")
         self.as_of = newest if as_of is None else as_of
 
+    def restricted(self, datasets: DataFrame) -> "StoredCatalog":
+        """This catalog with the versions of some datasets only (``portal_dataset_id``), and what belongs to them."""
+        part = copy(self)
+        part.first_records = self.first_records.join(datasets, "portal_dataset_id", "left_semi")
+        own = part.first_records.select("identifier")
+        for table in ("links", "periods", "publishers", "keywords", "themes", "distributions", "coverage_links"):
+            setattr(part, table, getattr(self, table).join(own, "identifier", "left_semi"))
+        for derived in ("dataset", "coverage_shapes", "coverage_ids", "versions"):
+            part.__dict__.pop(derived, None)
+        return part
+
+    def datasets_since(self, batch: int) -> DataFrame:
+        """``portal_dataset_id`` of every dataset that later batches than ``batch`` gave a version or a portal link."""
+        later = F.col(ingest.BATCH) > batch
+        versions = self._read("versions", ingest.VERSION_SCHEMA).where(later).select("portal_dataset_id")
+        linked = self._read("links", ingest.LINK_SCHEMA).where(later).select("identifier")
+        return versions.unionByName(self.first_records.join(linked, "identifier", "left_semi").select("portal_dataset_id")).distinct()
+
     def _read(self, table: str, schema: str) -> DataFrame:
         rows = self.spark.read.schema(f"{schema}, {ingest.BATCH} long").parquet(f"{self.folder}/{table}")
         return rows.where(F.col(ingest.BATCH) <= self.as_of)
