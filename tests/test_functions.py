@@ -104,3 +104,9 @@ def test_point_geojson_rounds_to_six_decimals(spark):
     got = [r[0] for r in df.select(geo.point_geojson(F.col("p"))).collect()]
     assert json.loads(got[0]) == {"type": "Point", "coordinates": [1.234568, -2.0]}
     assert got[1] is None
+
+
+def test_words_are_split_before_lower_case(spark):
+    from vercat.plans.search import words
+    found = spark.createDataFrame([("\u0130stanbul's 3rd ROAD",), (None,)], "t string").select(words(F.col("t")).alias("w")).collect()
+    assert [r["w"] for r in found] == [["i\u0307stanbul", "s", "3rd", "road"], None]

@@ -51,3 +51,11 @@ def test_unchanged_inputs_are_ingested_once(spark, odd_dir, catalogs):
     assert open_catalog(spark, odd_dir).folder == first.folder and os.stat(marker).st_mtime_ns == before
     with pytest.raises(FileNotFoundError):
         type(first)(first.folder, Inputs(spark, odd_dir), 7)
+
+
+@pytest.mark.parametrize("report", [reports.top_themes, reports.top_keywords, reports.top_publishers, reports.top_portals, reports.top_platforms])
+def test_limited_rankings_are_the_first_lines(catalogs, report):
+    catalog = catalogs[0][1]
+    first = report(catalog, limit=7)
+    assert "TakeOrderedAndProject" in first._jdf.queryExecution().executedPlan().toString()
+    assert spark_rows(first) == spark_rows(report(catalog).where("rank <= 7"))

@@ -41,6 +41,12 @@ def assign_ids(df: DataFrame, order_by: list, start=0, id_col: str = "id",
             .drop("_part", "_mono", "_offset"))
 
 
-def rank_rows(df: DataFrame, order_by: list, rank_col: str = "rank") -> DataFrame:
-    """Add a 1-based ``rank_col`` (int) in ``order_by`` order, computed without a global window."""
+def rank_rows(df: DataFrame, order_by: list, rank_col: str = "rank", limit: int | None = None) -> DataFrame:
+    """Add a 1-based ``rank_col`` (int) in ``order_by`` order, computed without a global window.
+
+    With a ``limit`` only so many first rows are kept: every task sends its own
+    best ones, and the ranks are counted on what is left.
+    """
+    if limit is not None:
+        return df.orderBy(*order_by).limit(limit).withColumn(rank_col, F.row_number().over(Window.orderBy(*order_by)))
     return assign_ids(df, order_by, 0, rank_col).withColumn(rank_col, F.col(rank_col).cast("int"))

@@ -1,7 +1,8 @@
 """Catalog reports: rankings, headline statistics and API usage.
 
 Reports count *current* datasets, i.e. rows of ``latest_by_modified``. Ranks
-are computed by a range-partitioned sort (``rank_rows``), never in one task.
+are computed by a range-partitioned sort (``rank_rows``), never in one task;
+rankings take a ``limit`` for their first lines only.
 ``current`` and ``summary`` take ``latest_by_modified`` and ``portal_summary``
 as stored earlier; without them a report derives them from the catalog.
 """
@@ -18,52 +19,53 @@ from vercat.plans.views import latest_by_modified, portal_summary
 from vercat.sinks.publish import new_generation, publish, read_published, write_table
 
 
-def _name_ranking(links: DataFrame, name_col: str, current: DataFrame, approximate: bool = False) -> DataFrame:
+def _name_ranking(links: DataFrame, name_col: str, current: DataFrame, limit: int | None,
+                  approximate: bool = False) -> DataFrame:
     joined = links.join(current.select("identifier", "portal_id"), "identifier")
     portals = (F.hll_sketch_estimate(F.hll_sketch_agg("portal_id", 14)).cast("double") if approximate
                else F.countDistinct("portal_id"))
     agg = joined.groupBy(label(F.col(name_col)).alias("name")).agg(
         F.count(F.lit(1)).alias("dataset_count"), portals.alias("portal_count"))
-    return rank_rows(agg, [F.col("dataset_count").desc(), F.col("name").asc()])
+    return rank_rows(agg, [F.col("dataset_count").desc(), F.col("name").asc()], limit=limit)
 
 
-def top_themes(cat: Catalog, current: DataFrame | None = None) -> DataFrame:
+def top_themes(cat: Catalog, current: DataFrame | None = None, limit: int | None = None) -> DataFrame:
     """Theme labels by joined current-dataset rows and distinct portals; case variants merge."""
-    return _name_ranking(cat.themes, "theme", current or latest_by_modified(cat))
+    return _name_ranking(cat.themes, "theme", current or latest_by_modified(cat), limit)
 
 
-def top_keywords(cat: Catalog, current: DataFrame | None = None) -> DataFrame:
+def top_keywords(cat: Catalog, current: DataFrame | None = None, limit: int | None = None) -> DataFrame:
     """Keyword labels by joined current-dataset rows and distinct portals."""
-    return _name_ranking(cat.keywords, "keyword", current or latest_by_modified(cat))
+    return _name_ranking(cat.keywords, "keyword", current or latest_by_modified(cat), limit)
 
 
-def approx_top_keywords(cat: Catalog) -> DataFrame:
+def approx_top_keywords(cat: Catalog, limit: int | None = None) -> DataFrame:
     """``top_keywords`` with HyperLogLog portal counts (under 1% standard error).
 
     Counts and ranks stay exact; only the distinct-portal estimate is
     approximate. A sketch starts as a short list and grows only with its label,
     so rare labels cost little and common ones have a bound.
     """
-    return _name_ranking(cat.keywords, "keyword", latest_by_modified(cat), approximate=True)
+    return _name_ranking(cat.keywords, "keyword", latest_by_modified(cat), limit, approximate=True)
 
 
-def top_publishers(cat: Catalog, current: DataFrame | None = None) -> DataFrame:
+def top_publishers(cat: Catalog, current: DataFrame | None = None, limit: int | None = None) -> DataFrame:
     """Publishers by current-dataset rows, grouped by exact text, labelled by ``label``."""
     current = (current or latest_by_modified(cat)).select("identifier").join(cat.publishers, "identifier", "left")
     agg = current.groupBy("publisher").agg(F.count(F.lit(1)).alias("dataset_count"))
-    ranked = rank_rows(agg, [F.col("dataset_count").desc(), F.col("publisher").asc_nulls_first()])
+    ranked = rank_rows(agg, [F.col("dataset_count").desc(), F.col("publisher").asc_nulls_first()], limit=limit)
     return ranked.select(label(F.col("publisher")).alias("name"), "publisher", "dataset_count", "rank")
 
 
-def top_portals(cat: Catalog, current: DataFrame | None = None) -> DataFrame:
+def top_portals(cat: Catalog, current: DataFrame | None = None, limit: int | None = None) -> DataFrame:
     """Portal names by current datasets; namesakes merge, no-portal rows form the null group."""
     names = cat.portal.select("portal_id", "name")
     current = (current or latest_by_modified(cat)).select("portal_id").join(names, "portal_id", "left")
     agg = current.groupBy("name").agg(F.count(F.lit(1)).alias("dataset_count"))
-    return rank_rows(agg, [F.col("dataset_count").desc(), F.col("name").asc_nulls_first()])
+    return rank_rows(agg, [F.col("dataset_count").desc(), F.col("name").asc_nulls_first()], limit=limit)
 
 
-def top_platforms(cat: Catalog, summary: DataFrame | None = None) -> DataFrame:
+def top_platforms(cat: Catalog, summary: DataFrame | None = None, limit: int | None = None) -> DataFrame:
     """Platforms by the current datasets of their portals.
 
     ``dataset_count`` sums non-null portal counts (null when all are null and
@@ -77,7 +79,7 @@ def top_platforms(cat: Catalog, summary: DataFrame | None = None) -> DataFrame:
         F.countDistinct("portal_id").alias("portal_count"),
         F.countDistinct(F.when(F.col("dataset_count").isNotNull(), F.col("portal_id"))).alias("effective_portal_count"),
     )
-    return rank_rows(agg, [F.col("dataset_count").desc_nulls_first(), F.col("name").asc_nulls_first()])
+    return rank_rows(agg, [F.col("dataset_count").desc_nulls_first(), F.col("name").asc_nulls_first()], limit=limit)
 
 
 def catalog_statistics(cat: Catalog, summary: DataFrame | None = None) -> DataFrame:

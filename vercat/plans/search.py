@@ -25,7 +25,7 @@ from vercat.plans.catalog import Catalog
 from vercat.plans.views import latest_winners
 
 WORD_PATTERN = r"[\p{L}\p{N}]+"
-LETTERS_ONLY = r"^\p{L}+$"
+NO_DIGIT = r"^\P{N}+$"
 
 # Score of one occurrence of a term, by the weight of the part it occurs in.
 WEIGHT_SCORES = {"A": 10, "B": 4, "C": 2, "D": 1}
@@ -43,8 +43,11 @@ def is_stop_word(word: Column) -> Column:
 
 
 def words(text: Column) -> Column:
-    """Lower-cased runs of letters and digits, in order; null text gives null."""
-    return F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0)
+    """Runs of letters and digits, then lower-cased, in order; null text gives null.
+
+    Lower case can bring a mark that is no letter (``İ`` does), so the text is split first.
+    """
+    return F.transform(F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0), F.lower)
 
 
 def _kept(tokens: Column, offset: Column, weight: str) -> Column:
@@ -99,9 +102,9 @@ def token_entries(texts: DataFrame) -> DataFrame:
 
 
 def lexicon(word_rows: DataFrame) -> DataFrame:
-    """``word, lexeme`` for each distinct word: stemmed when it has letters only."""
+    """``word, lexeme`` for each distinct word: stemmed unless it has a digit."""
     vocab = word_rows.select("word").distinct()
-    return vocab.select("word", F.when(F.col("word").rlike(LETTERS_ONLY), stem_words(F.col("word")))
+    return vocab.select("word", F.when(F.col("word").rlike(NO_DIGIT), stem_words(F.col("word")))
                         .otherwise(F.col("word")).alias("lexeme"))
 
 
