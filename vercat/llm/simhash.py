@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vercat.operators.graph import connected_components
-from vercat.session import materialize
+from vercat.session import materialize, stored
 
 #: Lowest bit and width of the three parts of a 64-bit fingerprint; each fits a 23-bit Golay word.
 PARTS = ((0, 22), (22, 21), (43, 21))
 GENERATOR = 0xAE3  # x^11 + x^9 + x^7 + x^6 + x^5 + x + 1, which generates the perfect binary Golay code
 MAX_BITS = 4
+#: Rounds in which a bucket's members are compared with one of them, before those still apart meet each other.
+ROUNDS = 2
 
 
 def fingerprint(text: str | None, shingle: int = 4) -> int:
@@ -135,25 +137,28 @@ def _close(a: str, b: str, bits: int) -> Column:
 def fingerprint_components(prints: DataFrame, bits: int = MAX_BITS) -> DataFrame:
     """``(node, component)`` of distinct fingerprints ``fp`` with a link of at most ``bits`` differing bits.
 
-    Pairs within a bucket of one key are never listed whole. First every
-    member is compared with the bucket's least one, which joins most of a
-    large group. Then only members of different components are compared, so a
-    bucket that is one component already costs nothing more.
+    Pairs within a bucket of one key are never listed whole. In some rounds
+    every member is compared with one member that the round picks, which joins
+    nearly all of a large group. Then members of different components
+    are compared, so a bucket that is one component already costs nothing more.
     """
     if bits > MAX_BITS:
         raise ValueError(f"the keys find pairs within {MAX_BITS} bits")
     keyed = prints.mapInArrow(_keys, "key long, fp long")
-    shared = keyed.groupBy("key").agg(F.min("fp").alias("least"), F.max("fp").alias("_most")).where("least < _most").drop("_most")
-    crowded = materialize(keyed.join(shared, "key"))
-    edges = materialize(crowded.where((F.col("fp") != F.col("least")) & _close("fp", "least", bits))
-                        .select(F.col("fp").alias("src"), F.col("least").alias("dst")).distinct())
-    first = connected_components(edges)
-    members = (crowded.select("key", "fp").join(first.withColumnRenamed("node", "fp"), "fp", "left")
-               .select("key", "fp", F.coalesce("component", "fp").alias("c")))
-    open_ = members.groupBy("key").agg(F.min("c").alias("_lo"), F.max("c").alias("_hi")).where("_lo < _hi").select("key")
-    left = materialize(members.join(open_, "key"))
-    right = left.select("key", F.col("fp").alias("fp2"), F.col("c").alias("c2"))
-    more = (left.join(right, (left["key"] == right["key"]) & (F.col("c") < F.col("c2")) & _close("fp", "fp2", bits))
+    shared = keyed.groupBy("key").agg(F.min("fp").alias("_least"), F.max("fp").alias("_most")).where("_least < _most").select("key")
+    members = materialize(keyed.join(shared, "key")).withColumn("c", F.col("fp"))
+    edges = None
+    for turn in range(ROUNDS):
+        picked = members.groupBy("key").agg(F.min(F.struct(F.xxhash64(F.lit(turn), "fp").alias("draw"), "fp", "c")).alias("hub"))
+        found = (members.join(picked, "key").where((F.col("c") != F.col("hub.c")) & _close("fp", "hub.fp", bits))
+                 .select(F.col("fp").alias("src"), F.col("hub.fp").alias("dst")).distinct())
+        edges = stored(found if edges is None else edges.unionByName(found))
+        joined = connected_components(edges).withColumnRenamed("node", "fp")
+        placed = members.select("key", "fp").join(joined, "fp", "left").select("key", "fp", F.coalesce("component", "fp").alias("c"))
+        open_ = placed.groupBy("key").agg(F.min("c").alias("_lo"), F.max("c").alias("_hi")).where("_lo < _hi").select("key")
+        members = stored(placed.join(open_, "key"))
+    right = members.select("key", F.col("fp").alias("fp2"), F.col("c").alias("c2"))
+    more = (members.join(right, "key").where((F.col("c") < F.col("c2")) & _close("fp", "fp2", bits))
             .select(F.col("fp").alias("src"), F.col("fp2").alias("dst")).distinct())
     return connected_components(edges.unionByName(more))
 
