@@ -66,6 +66,32 @@ def test_main_text(spark):
     assert html_text.main_texts(pages.limit(0)).count() == 0
 
 
+# Made-up pages with markup as careless sites write it.
+RIVER = "<p>The river rose early this year and the town watched it. Nobody had expected so much water in spring.</p>"
+
+
+def test_main_text_beside_careless_markup():
+    def text(page: str) -> str:
+        return html_text.trained_labeller().main_text([html_text.blocks(page)])[0]
+
+    river = RIVER[3:-4]
+    assert text(f'<body><svg class="icon"/><div>{RIVER}</div></body>') == river
+    assert text(f'<body><svg width="1"><path d="M0"/>{RIVER}</body>') == river
+    assert [b[0] for b in html_text.blocks(f'<body><div><p class=x">Rain came.</p>{RIVER}</div></body>')] == ["Rain came.", river]
+    assert text(f'<body><article title="a > b">{RIVER}</article><p') == river
+    closing = "<div><p>© 2024 Example Media. All rights reserved.</p><p>Buy now and save on your first order today.</p></div>"
+    assert text(f"<html><body><div><h1>River</h1>{RIVER}{RIVER}</div>{closing}</body></html>") == f"River {river} {river}"
+
+
+def test_every_word_of_a_block_counts():
+    one, other = (html_text.block_vectors([(f"first {word} last", (), 0)]) for word in ("river", "cookies"))
+    assert (one != other).any()
+
+
+def test_unclosed_tags_take_linear_time():
+    assert html_text.blocks("<a " * 200_000) == [] and html_text.blocks('<p x="' * 100_001) == []
+
+
 def test_labeller_on_unseen_layouts():
     rng = np.random.default_rng(77)
     pages = [p for p in (html_text.training_page(rng) for _ in range(200)) if p[0]]

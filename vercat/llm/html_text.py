@@ -13,13 +13,18 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-PATH, WORDS, SHAPE, HIDDEN = 128, 32, 5, 16
+PATH, WORDS, SHAPE, HIDDEN = 128, 256, 5, 16
 INPUT = PATH + WORDS + SHAPE
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)
-    |<(?P<raw>script|style|noscript|template|svg|textarea|iframe|select)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
-    |<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*)>
-    |<[!?/][^>]*>""", re.S | re.I | re.X)
+#: What may stand in a tag. Quotes hold a value, with any ">" in it, only after "="; elsewhere they are stray characters.
+INSIDE = r"""(?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+"""
+#: A drawing ends at its end tag, or like in browsers where text markup begins. One closed in itself has nothing inside.
+TAG = re.compile(rf"""<!--.*?(?:-->|\Z)
+    |<(?P<drawing>svg)\b{INSIDE}(?:\Z|>(?:(?<=/>)|.*?(?:</svg\s*>|(?=<(?:p|div|h[1-6]|[duo]l|li|table|blockquote|img|span)\b)|\Z)))
+    |<(?P<raw>script|style|noscript|template|textarea|iframe|select)\b{INSIDE}(?:\Z|>.*?(?:</(?P=raw)\s*>|\Z))
+    |<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<rest>{INSIDE})(?:>|\Z)
+    |<[!?/][^>]*(?:>|\Z)""", re.S | re.I | re.X)
+WORD = re.compile(r"[^\W_]+|©")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: Elements that stand within a line of text and so don't part it.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
@@ -73,7 +78,7 @@ def blocks(page: str | None) -> list[tuple[str, tuple[tuple[int, ...], ...], int
         at = m.end()
         name = m["name"]
         if name is None:
-            if m["raw"]:
+            if m["raw"] or m["drawing"]:
                 parts.append(" ")
             continue
         name = name.lower()
@@ -103,12 +108,14 @@ def blocks(page: str | None) -> list[tuple[str, tuple[tuple[int, ...], ...], int
 
 
 def block_vectors(found: list) -> np.ndarray:
-    """One row per block: elements and names on its path, hashed words, and its length and links."""
+    """One row per block: elements and names on its path, all its words hashed, and its length and links."""
     x = np.zeros((len(found), INPUT), np.float32)
     for i, (text, path, linked) in enumerate(found):
         x[i, [s for e in path for s in e]] = 1
-        words = text.lower().split()
-        x[i, [PATH + _slot(w, WORDS) for w in words[:1] + words[-1:]]] = 0.3
+        words = WORD.findall(text.lower())
+        if words:
+            different = set(words)  # so that a word said many times doesn't drown the others
+            x[i, PATH:PATH + WORDS] = np.bincount([_slot(w, WORDS) for w in different], minlength=WORDS) / (len(different) + 4) ** 0.5
         x[i, PATH + WORDS:] = (np.log1p(len(words)) / 4, min(1.0, linked / len(text)), text[-1] in ".!?\"'",
                                i / len(found), 1)
     return x
@@ -200,20 +207,38 @@ def padded(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 MAIN_PARTS = ["<article>{}</article>", "<main>{}</main>", "<main><article>{}</article></main>", '<div class="content">{}</div>',
               '<div id="content"><div class="post">{}</div></div>', '<div class="article-body">{}</div>',
               '<section class="story">{}</section>', '<div class="entry-content">{}</div>', '<div id="main">{}</div>', "<div>{}</div>"]
-OTHER_PARTS = [
-    "<nav><ul>{links}</ul></nav>", '<ul class="menu">{links}</ul>', '<div class="breadcrumb">{links}</div>', '<div id="nav">{links}</div>',
-    '<header class="site-header"><a href="/">{short}</a><p>{short}</p></header>', "<header><h2>{short}</h2>{links}</header>",
-    "<footer>{short}</footer>", "<footer><p>{text}</p><ul>{links}</ul></footer>", '<div class="footer">{text}</div>', '<div id="footer"><p>{short}</p></div>',
-    '<aside><h3>{short}</h3><p>{text}</p></aside>', '<div class="sidebar"><h3>{short}</h3><ul>{links}</ul><p>{text}</p></div>', '<aside class="related">{links}</aside>',
-    '<div class="ad">{text}</div>', '<div class="ads"><p>{text}</p></div>', '<div class="advertisement">{short}</div>', '<div class="banner">{text}</div>',
-    '<div class="sponsored promo"><a href="/x">{short}</a><p>{text}</p></div>', '<section class="advert">{text}</section>',
-    '<div class="cookie-notice"><p>{text}</p><button>{word}</button></div>', '<div id="cookie-banner">{text}</div>', '<div class="notice">{text}</div>',
-    '<div class="consent" role="dialog"><p>{text}</p></div>', '<div class="alert">{short}</div>', '<div class="popup modal"><p>{text}</p></div>',
-    '<form action="/s"><label>{short}</label><input name="q"><button>{word}</button></form>', "<form><p>{text}</p><button>{word}</button></form>",
-    '<div class="newsletter subscribe"><h4>{short}</h4><form><label>{word}</label><input></form></div>',
-    '<div class="comments"><h3>{short}</h3><p>{text}</p><p>{text}</p></div>', '<section id="comments"><ol><li><p>{text}</p></li><li>{text}</li></ol></section>',
-    '<div class="comment"><b>{word}</b><p>{text}</p></div>', '<ul class="comment-list"><li>{text}</li><li>{text}</li></ul>',
-    '<div class="share social">{links}</div>', '<div class="related-posts"><h3>{short}</h3><ul>{links}</ul></div>', '<div class="pagination">{links}</div>']
+OTHER_PARTS = {
+    "menu": ["<nav><ul>{links}</ul></nav>", '<ul class="menu">{links}</ul>', '<div class="breadcrumb">{links}</div>', '<div id="nav">{links}</div>',
+             '<header class="site-header"><a href="/">{short}</a><p>{short}</p></header>', "<header><h2>{short}</h2>{links}</header>",
+             "<aside><h3>{short}</h3><p>{text}</p></aside>", '<div class="sidebar"><h3>{short}</h3><ul>{links}</ul><p>{text}</p></div>',
+             '<aside class="related">{links}</aside>', '<div class="share social">{links}</div>',
+             '<div class="related-posts"><h3>{short}</h3><ul>{links}</ul></div>', '<div class="pagination">{links}</div>'],
+    "footer": ["<footer>{short}</footer>", "<footer><p>{text}</p><ul>{links}</ul></footer>", '<div class="footer">{text}</div>', '<div id="footer"><p>{short}</p></div>'],
+    "advert": ['<div class="ad">{text}</div>', '<div class="ads"><p>{text}</p></div>', '<div class="advertisement">{short}</div>', '<div class="banner">{text}</div>',
+               '<div class="sponsored promo"><a href="/x">{short}</a><p>{text}</p></div>', '<section class="advert">{text}</section>'],
+    "notice": ['<div class="cookie-notice"><p>{text}</p><button>{word}</button></div>', '<div id="cookie-banner">{text}</div>', '<div class="notice">{text}</div>',
+               '<div class="consent" role="dialog"><p>{text}</p></div>', '<div class="alert">{short}</div>', '<div class="popup modal"><p>{text}</p></div>'],
+    "form": ['<form action="/s"><label>{short}</label><input name="q"><button>{word}</button></form>', "<form><p>{text}</p><button>{word}</button></form>",
+             '<div class="newsletter subscribe"><h4>{short}</h4><form><label>{word}</label><input></form></div>'],
+    "comment": ['<div class="comments"><h3>{short}</h3><p>{text}</p><p>{text}</p></div>', '<section id="comments"><ol><li><p>{text}</p></li><li>{text}</li></ol></section>',
+                '<div class="comment"><b>{word}</b><p>{text}</p></div>', '<ul class="comment-list"><li>{text}</li><li>{text}</li></ul>']}
+#: Parts that only their words tell from the main text.
+PLAIN_PARTS = ["<div><p>{sign}{plain}</p></div>", "<div>{sign}{plain}</div>", "<div><p>{sign}{plain}</p><p>{plain}</p></div>"]
+#: Words typical of each part, in English, German, French and Spanish.
+TYPICAL_WORDS = {
+    "menu": "home news contact about login products services archive startseite kontakt anmelden produkte accueil connexion produits inicio contacto productos",
+    "footer": "copyright © all rights reserved terms imprint alle rechte vorbehalten impressum tous droits réservés todos los derechos reservados",
+    "advert": "buy now sale offer discount shipping order today sponsored advertisement deal save jetzt kaufen angebot rabatt anzeige bestellen "
+              "achetez offre promotion publicité compra ahora oferta descuento publicidad",
+    "notice": "cookies accept consent privacy policy settings website browser zustimmen datenschutz einstellungen akzeptieren "
+              "accepter confidentialité paramètres aceptar privacidad configuración",
+    "form": "subscribe newsletter email password submit search sign abonnieren suchen senden passwort rechercher envoyer inscrire suscribirse buscar enviar",
+    "comment": "reply thanks agree disagree comment posted ago antworten danke kommentar répondre merci commentaire responder gracias comentario"}
+#: Frequent words of the same languages, which tell nothing about a part.
+COMMON_WORDS = ("the of and to in a is that it for with as was on by this are be from at or an we you i not have "
+                "der die das und in zu den mit von ist im nicht ein eine auf für wir sie es dem "
+                "le la les de des et en un une est que pour dans qui sur pas nous vous du au "
+                "el los las y que del se por con una para es no su lo al como más")
 
 
 @lru_cache(maxsize=1)
@@ -225,40 +250,52 @@ def _stock() -> list[str]:
 
 def training_page(rng: np.random.Generator) -> tuple[list, np.ndarray]:
     """A page made up from common markup, as blocks with their labels. Marked words tell the labels and are taken out."""
-    stock = _stock()
-
-    def words(low: int, high: int) -> str:
-        made = [stock[k] for k in rng.integers(0, len(stock), rng.integers(low, high))]
+    stock, common = _stock(), COMMON_WORDS.split()
+
+    def words(low: int, high: int, typical: str | None = None, share: float = 0.0) -> str:
+        """Made-up and common words, and a share of words typical of a part."""
+        kinds = rng.random(rng.integers(low, high))
+        telling = TYPICAL_WORDS[typical].split() if typical else []
+        made = [telling[rng.integers(len(telling))] if k < share else common[rng.integers(len(common))] if k > 0.7 else stock[rng.integers(len(stock))]
+                for k in kinds]
+        if rng.random() < 0.06:  # some texts say little, many times
+            made = [w for w in made[:4] for _ in range(rng.integers(2, 20))]
         return " ".join(made).capitalize() + ("." if high > 8 else "")
 
-    def links() -> str:
+    def other(plain: float = 0.0) -> str:
+        kind = list(OTHER_PARTS)[rng.integers(len(OTHER_PARTS))]
+        share = rng.choice([0.0, 0.3, 0.6])
         item = ["<li><a href='/a'>{}</a></li>", "<a href='/a'>{}</a> ", "<li><a href='/a'>{}</a>"][rng.integers(3)]
-        return "".join(item.format(words(1, 4)) for _ in range(rng.integers(2, 8)))
-
-    def other() -> str:
-        return OTHER_PARTS[rng.integers(len(OTHER_PARTS))].format(links=links(), short=words(1, 7), text=words(3, 50), word=words(1, 2))
+        links = "".join(item.format(words(1, 4, kind, share)) for _ in range(rng.integers(2, 8)))
+        parts = PLAIN_PARTS if kind in ("footer", "advert", "notice") and rng.random() < plain else OTHER_PARTS[kind]
+        return parts[rng.integers(len(parts))].format(links=links, short=words(1, 7, kind, share), text=words(3, 50, kind, share),
+                                                      word=words(1, 2, kind, share), plain=words(4, 25, kind, 0.5),
+                                                      sign="© " if kind == "footer" and rng.random() < 0.8 else "")
 
     def main() -> str:
+        holder = MAIN_PARTS[-1 if rng.random() < 0.25 else rng.integers(len(MAIN_PARTS))]
+        # Articles use words typical of other parts too. Only where nothing else marks the article do they tell.
+        shares = [0.0, 0.0, 0.05, 0.1] if holder == MAIN_PARTS[-1] else [0.0, 0.1, 0.5, 0.9]
         out = [f"<h1>{words(1, 12)}\x01</h1>"] if rng.random() < 0.9 else []
         for _ in range(int(rng.integers(1, 14))):
             kind = rng.random()
-            text = words(1, 80 if kind > 0.3 else 9)
+            text = words(1, 80 if kind > 0.3 else 9, list(TYPICAL_WORDS)[rng.integers(len(TYPICAL_WORDS))], rng.choice(shares))
             out.append(f"<p>{text}\x01</p>" if kind < 0.75 else f"<p><b>{text}\x01<br>" if kind < 0.83 else f"<h2>{text}\x01</h2>" if kind < 0.88
                        else f"<ul><li>{text}\x01</li><li>{text}\x01</li></ul>" if kind < 0.92 else f"<blockquote><p>{text}\x01</p></blockquote>" if kind < 0.95
                        else f"<table><tr><td>{text}\x01<td>{text}\x01</table>" if kind < 0.97 else f"<header><p>{text}\x01</p></header>" if len(out) == 1 else f"<pre>{text}\x01</pre>")
             if rng.random() < 0.05:
                 out.append(other())
-        return MAIN_PARTS[min(len(MAIN_PARTS) - 1, int(rng.integers(len(MAIN_PARTS) + 4)) % len(MAIN_PARTS))].format("".join(out))
+        return holder.format("".join(out))
 
-    before = "".join(other() for _ in range(rng.integers(0, 4)))
-    after = "".join(other() for _ in range(rng.integers(0, 4)))
+    before = "".join(other(0.4) for _ in range(rng.integers(0, 4)))
+    after = "".join(other(0.4) for _ in range(rng.integers(0, 4)))
     page = f"<html><head><title>{words(1, 9)}</title></head><body>{before}{main()}{after}</body></html>"
     found = blocks(page)
     return ([(t.replace("\x01", ""), p, n) for t, p, n in found], np.array(["\x01" in t for t, _, _ in found], np.float32))
 
 
 @lru_cache(maxsize=2)
-def trained_labeller(pages: int = 1000, rounds: int = 160, batch: int = 48, rate: float = 0.02, seed: int = 11) -> BlockLabeller:
+def trained_labeller(pages: int = 2500, rounds: int = 420, batch: int = 48, rate: float = 0.02, seed: int = 11) -> BlockLabeller:
     """A labeller fitted on ``pages`` made-up training pages with Adam; the same arguments give the same one."""
     rng = np.random.default_rng(seed)
     made = [training_page(rng) for _ in range(pages)]
