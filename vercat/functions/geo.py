@@ -164,6 +164,11 @@ def clean_ring(r: Column) -> Column:
     return let(step2, _dedup_cyclic)
 
 
+def _three_positions(r: Column) -> Column:
+    """True when the ring has at least three different positions."""
+    return let(F.filter(r, lambda p: p != r[0]), lambda others: F.exists(others, lambda p: p != others[0]))
+
+
 def canonical_multipolygon(mp: Column) -> Column:
     """Canonical form of a 2-D MultiPolygon: equal point sets give equal values.
 
@@ -173,7 +178,7 @@ def canonical_multipolygon(mp: Column) -> Column:
     rounded.
     """
     def polygon(poly: Column) -> Column:
-        rings = F.filter(F.transform(poly, clean_ring), lambda r: F.size(F.array_distinct(r)) >= 3)
+        rings = F.filter(F.transform(poly, clean_ring), _three_positions)
         canon = F.transform(rings, _least_rotation)
         return let(canon, lambda c: F.when(
             F.size(c) > 0,
@@ -182,7 +187,8 @@ def canonical_multipolygon(mp: Column) -> Column:
     return F.sort_array(polys)
 
 
-def _segments_touch(a: Column, b: Column, c: Column, d: Column) -> Column:
+def segments_touch(a: Column, b: Column, c: Column, d: Column) -> Column:
+    """True when the segments ``ab`` and ``cd`` have a point in common."""
     o1 = F.signum(_cross(a, b, c))
     o2 = F.signum(_cross(a, b, d))
     o3 = F.signum(_cross(c, d, a))
@@ -198,14 +204,14 @@ def ring_crosses_itself(r: Column) -> Column:
 
     def edge_pair(i: Column, j: Column) -> Column:
         return ((j >= i + 2) & ~((i == 0) & (j == m - 1))
-                & _segments_touch(_at(r, i), _at(r, i + 1), _at(r, j), _at(r, j + 1)))
+                & segments_touch(_at(r, i), _at(r, i + 1), _at(r, j), _at(r, j + 1)))
 
     idx = F.sequence(F.lit(0), m - 1)
     return F.when(m >= 4, F.exists(idx, lambda i: F.exists(idx, lambda j: edge_pair(i, j)))).otherwise(F.lit(False))
 
 
 def multipolygon_crosses_itself(canonical: Column) -> Column:
-    """True when any ring of a canonical MultiPolygon crosses itself."""
+    """True when any ring of a canonical MultiPolygon crosses itself; for short rings, as it compares all pairs of edges."""
     return F.exists(canonical, lambda poly: F.exists(poly, ring_crosses_itself))
 
 

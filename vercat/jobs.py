@@ -233,6 +233,11 @@ def datasets_covering_places(spark: SparkSession, base: str) -> DataFrame:
     return places.datasets_covering_places(_with_feed(spark, base))
 
 
+def coverage_map(spark: SparkSession, base: str) -> DataFrame:
+    """How many current datasets, the later feed included, cover each one-degree cell of the world map."""
+    return places.coverage_map(_with_feed(spark, base))
+
+
 def geometries_to_geojson(spark: SparkSession, base: str) -> DataFrame:
     """Location points rendered as GeoJSON text with at most six decimals."""
     locations, _ = parse_location_files(Inputs(spark, base).location_files)
@@ -274,6 +279,13 @@ def portal_history_snapshot(spark: SparkSession, base: str) -> DataFrame:
     return history.portal_history_snapshot(_cat(spark, base))
 
 
+def reconcile_portal_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every usable legacy snapshot beside the number of datasets that the catalog has for its portal and time."""
+    inputs = Inputs(spark, base)
+    unusable = validation.snapshot_errors(inputs.portal_snapshots, inputs.portals)
+    return history.reconcile_portal_history(inputs.portal_snapshots.join(unusable, "id", "left_anti"), _cat(spark, base))
+
+
 # -------------------------------------------------------------- diagnostics
 
 def version_chain_check(spark: SparkSession, base: str) -> DataFrame:

@@ -99,10 +99,12 @@ def running_sums(df: DataFrame, keys: list[str], order: str, column: str, out_co
             .withColumn(out_col, F.col(out_col) + before).drop("_part", "_first", "_before"))
 
 
-def earlier_greater_counts(df: DataFrame, keys: list[str], arrival: str, value: str, out_col: str) -> DataFrame:
+def earlier_greater_counts(df: DataFrame, keys: list[str], arrival: str, value: str, out_col: str,
+                           counted: Column | None = None) -> DataFrame:
     """Rows of ``df`` that follow a row of their group with a greater ``value``, and how many such rows (``out_col``).
 
-    ``arrival`` is a number that is unique within a group; no column in use is
+    ``counted`` tells which rows are counted, by default all; the others only
+    ask. ``arrival`` is a number that is unique within a group; no column in use is
     null. The distinct values of a group are numbered. Of two different
     numbers, the greater is the one with a 1 at the highest bit where they
     differ. So each row appears once per bit of its group's largest number,
@@ -115,9 +117,11 @@ def earlier_greater_counts(df: DataFrame, keys: list[str], arrival: str, value:
     rows = materialize(df.join(numbered, [*keys, value]).join(groups, keys))
     bits = F.expr("explode(sequence(0, length(bin(_top - _group)) - 1))")
     number = F.col("_n") - F.col("_group")
-    exploded = rows.select("_group", F.col(arrival).alias("_at"), number.alias("_v"), bits.alias("_bit")).select(
-        "_group", "_at", "_bit", F.expr("shiftright(_v, _bit + 1)").alias("_above"),
+    exploded = rows.select("_group", F.col(arrival).alias("_at"), number.alias("_v"),
+                           (F.lit(True) if counted is None else counted).cast("int").alias("_counts"), bits.alias("_bit")).select(
+        "_group", "_at", "_bit", "_counts", F.expr("shiftright(_v, _bit + 1)").alias("_above"),
         F.expr("shiftright(_v, _bit) & 1").alias("_one"))
-    counted = (running_sums(exploded, ["_group", "_bit", "_above"], "_at", "_one", "_ones").where("_one = 0 AND _ones > 0")
-               .groupBy("_group", F.col("_at").alias(arrival)).agg(F.sum("_ones").cast("long").alias(out_col)))
-    return rows.join(counted, ["_group", arrival]).select(*df.columns, out_col)
+    exploded = exploded.withColumn("_adds", F.col("_one") * F.col("_counts"))
+    found = (running_sums(exploded, ["_group", "_bit", "_above"], "_at", "_adds", "_ones").where("_one = 0 AND _ones > 0")
+             .groupBy("_group", F.col("_at").alias(arrival)).agg(F.sum("_ones").cast("long").alias(out_col)))
+    return rows.join(found, ["_group", arrival]).select(*df.columns, out_col)

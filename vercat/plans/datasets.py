@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 
 from vercat.functions import geo
 from vercat.functions.jsontext import is_single_json_value
+from vercat.operators.rings import crossing_rings
 
 CONTENT_COLUMNS = [
     "portal_dataset_id", "title", "description", "publisher", "landing_page", "issued", "modified",
     "license", "spatial", "version", "version_period", "keyword", "theme", "distribution", "raw",
 ]
 
+#: Rings with more vertices than this are not tested by comparing all pairs of edges.
+LONG_RING = 200
+
 VERSION_COLUMNS = [
     "identifier", "portal_dataset_id", "title", "description", "issued", "modified", "landing_page",
     "license", "raw", "version", "version_period", "first_seq",
@@ -102,15 +106,21 @@ def clean_coverages(normalized: DataFrame) -> DataFrame:
 
     Equal point sets get equal keys whatever the ring start, direction,
     repeated vertices or polygon and hole order; ``status`` is ``invalid`` when
-    a ring crosses itself.
+    a ring crosses itself. Texts too short for a long ring are tested in place,
+    the others through cells of a grid (``operators/rings.py``).
     """
-    staged = normalized.where(F.col("error").isNull()).select(
-        "spatial", "coordinates", geo.canonical_multipolygon(F.col("coordinates")).alias("_canon"))
-    return staged.select(
-        "spatial", "coordinates",
-        geo.shape_key(F.col("_canon")).alias("shape_key"),
-        F.when(geo.multipolygon_crosses_itself(F.col("_canon")), F.lit("invalid")).otherwise(F.lit("valid")).alias("status"),
-    )
+    def keyed(texts: DataFrame) -> DataFrame:
+        staged = texts.where(F.col("error").isNull()).select(
+            "spatial", "coordinates", geo.canonical_multipolygon(F.col("coordinates")).alias("_canon"))
+        return staged.withColumn("shape_key", geo.shape_key(F.col("_canon")))
+
+    long = F.length("spatial") > LONG_RING * len("[0,0],")
+    short_ones, long_ones = keyed(normalized.where(~long)), keyed(normalized.where(long))
+    crossing = crossing_rings(long_ones, "shape_key", "_canon").withColumn("_crosses", F.lit(True))
+    tested = (short_ones.withColumn("_crosses", geo.multipolygon_crosses_itself(F.col("_canon"))).drop("_canon")
+              .unionByName(long_ones.drop("_canon").join(crossing, "shape_key", "left")))
+    return tested.select("spatial", "coordinates", "shape_key",
+                         F.when(F.col("_crosses"), F.lit("invalid")).otherwise(F.lit("valid")).alias("status"))
 
 
 def coverage_shapes(versions: DataFrame) -> DataFrame:
