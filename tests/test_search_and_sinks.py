@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import json
 import tempfile
+from collections import Counter
 
 import pytest
 from catalog_rows import RECORDS, small_catalog
 
 from vercat.functions.stem import STOP_WORDS, stem
+from vercat.operators import term_sets
 from vercat.plans import search
 from vercat.schemas import DATASET_RECORD
 from vercat.sinks.export import export_json_lines
@@ -51,6 +53,34 @@ def test_search_matches_brute_force(spark):
     assert got == sorted(expected)
 
 
+def test_matches_of_common_terms_are_not_listed(spark, monkeypatch):
+    """Forty sets of terms that nearly all of 400 documents hold, matched in several cells, against plain counting."""
+    monkeypatch.setattr(term_sets, "CELL_SCORES", 700)
+    monkeypatch.setattr(term_sets, "CELL_SETS", 15)
+    # Made-up documents and queries of numbered words, and themes.
+    docs = {f"d{i:03}": {f"w{j}": 1 + i * j % 7 for j in range(8) if (i + j) % (j + 3) or i % 50 == j} for i in range(400)}
+    themes = {d: [t for n, t in enumerate(("air", "sea", "soil")) if i % (n + 2) == 0] for i, d in enumerate(docs)}
+    queries = {i: " ".join(f"w{j}" for j in range(8) if (i * 7 + 3) >> j & 1) for i in range(40)}
+    pdf = spark.createDataFrame([(w, d, "D", n) for d, ws in docs.items() for w, n in ws.items()],
+                                "lexeme string, identifier string, weight string, tf long")
+    rdf = spark.createDataFrame(list(queries.items()), "request_id long, query string")
+    links = spark.createDataFrame([(d, t) for d, ts in themes.items() for t in ts], "identifier string, theme string")
+
+    best, counts = [], Counter()
+    for rid, query in queries.items():
+        terms = query.split()
+        found = {d: sum(ws[t] for t in terms) for d, ws in docs.items() if terms and ws.keys() >= set(terms)}
+        best += [(rid, n + 1, d, s) for n, (d, s) in enumerate(sorted(found.items(), key=lambda x: (-x[1], x[0]))[:5])]
+        counts.update((rid, t) for d in found for t in themes[d])
+    assert sorted(tuple(r) for r in search.search_datasets(rdf, pdf, k=5).collect()) == sorted(best)
+    assert {(r[0], r[1]): r[2] for r in search.search_with_facets(rdf, pdf, links).collect()} == dict(counts)
+
+    held = search.scored_documents(search.query_terms(rdf).select("terms").distinct(), pdf)
+    sets = search.query_terms(rdf).select("terms").distinct()
+    leaving = term_sets.best_matches(held.localCheckpoint(), sets.localCheckpoint(), 5).count()
+    assert leaving <= 5 * len(set(queries.values())) * (1 + sum(map(len, docs.values())) // 700)
+
+
 def test_vectors_weight_parts_and_null_description(spark):
     texts = spark.createDataFrame(
         [("d1", "Running Rivers", "flood,Rivers", "Water", "The river is running."),

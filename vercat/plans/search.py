@@ -10,8 +10,8 @@ before it. A null description makes the whole vector null.
 Tokenizing, stop words and position arithmetic run as JVM array functions.
 Only the distinct vocabulary goes through the Python stemmer, and lexemes are
 joined back on the word. Queries are matched per distinct term set (many
-requests repeat a query), starting from each set's rarest term, so the work
-is bounded by the rarest term's postings rather than the most common one's.
+requests repeat a query), in cells of documents by term sets
+(``operators/term_sets.py``).
 """
 
 from __future__ import annotations
@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vercat.functions.stem import STOP_WORDS, stem_series
+from vercat.operators.term_sets import label_counts
 from vercat.plans.catalog import Catalog
 from vercat.plans.views import latest_winners
+from vercat.session import materialize
 
 WORD_PATTERN = r"[\p{L}\p{N}]+"
 NO_DIGIT = r"^\P{N}+$"
@@ -200,6 +202,14 @@ def term_set_matches(term_sets: DataFrame, postings: DataFrame) -> DataFrame:
             .select("terms", "identifier", F.col("score").cast("long").alias("score")))
 
 
+def scored_documents(term_sets: DataFrame, postings: DataFrame) -> DataFrame:
+    """``identifier, lexemes, scores``: each document's weighted counts of the lexemes that any set asks for."""
+    asked = term_sets.select(F.explode("terms").alias("lexeme")).distinct()
+    scores = lexeme_scores(postings.join(asked, "lexeme", "left_semi").repartition("identifier"))
+    return (scores.groupBy("identifier").agg(F.collect_list(F.struct("lexeme", "score")).alias("_s"))
+            .select("identifier", F.col("_s.lexeme").alias("lexemes"), F.col("_s.score").alias("scores")))
+
+
 def search_datasets(requests: DataFrame, postings: DataFrame, k: int = 10) -> DataFrame:
     """``request_id, rank, identifier, score``: the ``k`` best matches of each request.
 
@@ -218,10 +228,9 @@ def search_datasets(requests: DataFrame, postings: DataFrame, k: int = 10) -> Da
 
 def search_with_facets(requests: DataFrame, postings: DataFrame, theme_links: DataFrame) -> DataFrame:
     """``request_id, theme, dataset_count``: matching identifiers per theme, all matches counted."""
-    terms = query_terms(requests)
-    matches = term_set_matches(terms.select("terms").distinct(), postings)
-    # Matches are distinct per (term set, identifier) and theme links per (identifier, theme),
-    # so counting joined rows counts distinct identifiers.
-    per_set = (matches.select("terms", "identifier").join(theme_links, "identifier")
-               .groupBy("terms", "theme").agg(F.count(F.lit(1)).alias("dataset_count")))
-    return terms.join(per_set, "terms").select("request_id", "theme", "dataset_count")
+    terms = materialize(query_terms(requests))
+    term_sets = terms.select("terms").distinct()
+    themes = theme_links.groupBy("identifier").agg(F.collect_list("theme").alias("labels"))
+    documents = materialize(scored_documents(term_sets, postings).join(themes, "identifier"))
+    per_set = label_counts(documents, term_sets)
+    return terms.join(per_set, "terms").select("request_id", F.col("label").alias("theme"), F.col("n").alias("dataset_count"))
