@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vercat.functions.stem import STOP_WORDS, stem_series
-from vercat.operators.term_sets import label_counts
+from vercat.operators.term_sets import best_matches, label_counts
 from vercat.plans.catalog import Catalog
 from vercat.plans.views import latest_winners
 from vercat.session import materialize
@@ -177,31 +177,6 @@ def lexeme_scores(postings: DataFrame) -> DataFrame:
             .agg(F.sum(F.col("tf") * _weight_score()).cast("long").alias("score")))
 
 
-def term_set_matches(term_sets: DataFrame, postings: DataFrame) -> DataFrame:
-    """``terms, identifier, score`` for every identifier holding every term of a set.
-
-    Postings are first summed to one weighted score per (lexeme, identifier).
-    Each set takes the identifiers of its rarest term as candidates; the
-    candidates are then checked against all its terms with an equi-join on
-    ``(identifier, lexeme)``, which yields at most one row per term.
-    """
-    scores = lexeme_scores(postings)
-    doc_freq = scores.groupBy("lexeme").agg(F.count(F.lit(1)).alias("_df"))
-    members = term_sets.select("terms", F.explode("terms").alias("lexeme"))
-    rarest = (members.join(doc_freq, "lexeme", "left")
-              .groupBy("terms")
-              .agg(F.min_by("lexeme", F.struct(F.coalesce("_df", F.lit(0)), "lexeme")).alias("_rare"),
-                   F.min(F.coalesce("_df", F.lit(0))).alias("_min_df"))
-              .where(F.col("_min_df") > 0))
-    candidates = rarest.join(scores.select(F.col("lexeme").alias("_rare"), "identifier"), "_rare")
-    checks = candidates.select("terms", "identifier", F.explode("terms").alias("lexeme"))
-    scored = (checks.join(scores, ["identifier", "lexeme"])
-              .groupBy("terms", "identifier")
-              .agg(F.count(F.lit(1)).alias("_hits"), F.sum("score").alias("score")))
-    return (scored.where(F.col("_hits") == F.size("terms"))
-            .select("terms", "identifier", F.col("score").cast("long").alias("score")))
-
-
 def scored_documents(term_sets: DataFrame, postings: DataFrame) -> DataFrame:
     """``identifier, lexemes, scores``: each document's weighted counts of the lexemes that any set asks for."""
     asked = term_sets.select(F.explode("terms").alias("lexeme")).distinct()
@@ -214,12 +189,12 @@ def search_datasets(requests: DataFrame, postings: DataFrame, k: int = 10) -> Da
     """``request_id, rank, identifier, score``: the ``k`` best matches of each request.
 
     Ranked by score descending, then identifier ascending, once per distinct
-    term set; requests join only the ``k`` winners. The filter on ``row_number``
-    is planned as a group limit before the shuffle, so no full match list lands
-    in one task.
+    term set; requests join only the ``k`` winners. Matches are ranked where they
+    are found, so no list of all matches is ever written.
     """
-    terms = query_terms(requests)
-    matches = term_set_matches(terms.select("terms").distinct(), postings)
+    terms = materialize(query_terms(requests))
+    term_sets = terms.select("terms").distinct()
+    matches = best_matches(materialize(scored_documents(term_sets, postings)), term_sets, k)
     w = Window.partitionBy("terms").orderBy(F.col("score").desc(), F.col("identifier").asc())
     best = matches.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return (terms.join(best, "terms")
