@@ -10,6 +10,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,6 +123,22 @@ def test_golay_keys_join_all_fingerprints_within_four_bits():
         assert all(keys[0][i] & keys[1][i] for i in range(400))
 
 
+def test_small_buckets_give_close_pairs_and_large_ones_their_members():
+    """Made-up buckets of many sizes, cut into batches anywhere: chance company of other keys leaves no row."""
+    rng = random.Random(5)
+    sizes = [1, 2, 3, simhash.LARGE - 1, simhash.LARGE, simhash.LARGE + 1, 2 * simhash.LARGE + 1, 500, 2, 1]
+    rows = [(key, (rng.getrandbits(40) << 4) | rng.getrandbits(4) if n % 3 else 7 << n % 50) for key, size in enumerate(sizes) for n in range(size)]
+    pairs = {frozenset((a, b)) for (k, a), (j, b) in combinations(rows, 2)
+             if k == j and a != b and sizes[k] <= simhash.LARGE and (a ^ b).bit_count() <= 4}
+    members = Counter(r for r in rows if sizes[r[0]] > simhash.LARGE)
+    for length in (1, 7, 40, 1000):
+        batches = [pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows[i:i + length])], ["key", "fp"])
+                   for i in range(0, len(rows), length)]
+        found = [r for b in simhash._compared(4)(iter(batches)) for r in b.to_pylist()]
+        assert {frozenset((r["fp"], r["other"])) for r in found if r["key"] is None and r["fp"] != r["other"]} == pairs
+        assert Counter((r["key"], r["fp"]) for r in found if r["key"] is not None) == members
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(1)
     texts = [words(i, 40) for i in range(20)]

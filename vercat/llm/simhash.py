@@ -19,7 +19,9 @@ from vercat.session import materialize, stored
 PARTS = ((0, 22), (22, 21), (43, 21))
 GENERATOR = 0xAE3  # x^11 + x^9 + x^7 + x^6 + x^5 + x + 1, which generates the perfect binary Golay code
 MAX_BITS = 4
-#: Rounds in which a bucket's members are compared with one of them, before those still apart meet each other.
+#: Buckets with more members than this are not compared pair by pair.
+LARGE = 32
+#: Rounds in which a large bucket's members are compared with one of them, before those still apart meet each other.
 ROUNDS = 2
 
 
@@ -130,6 +132,41 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(own[row])], ["key", "fp"])
 
 
+def _compared(bits: int):
+    """Close pairs ``(null, fp, other)`` of small buckets and members ``(key, fp, null)`` of large ones, from rows sorted by key."""
+    def result(keys: np.ndarray, own: np.ndarray) -> Iterator[pa.RecordBatch]:
+        starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+        sizes = np.diff(np.append(starts, len(keys)))
+        large = np.repeat(sizes > LARGE, sizes)
+        at, pairs = np.flatnonzero(~large), []
+        for step in range(1, LARGE):
+            at = at[at + step < len(keys)]
+            at = at[keys[at] == keys[at + step]]
+            if not len(at):
+                break
+            near = at[np.bitwise_count((own[at] ^ own[at + step]).view(np.uint64)) <= bits]
+            pairs.append((own[near], own[near + step]))
+        a, b = (np.concatenate(side) for side in zip(*pairs)) if pairs else (own[:0], own[:0])
+        names = ["key", "fp", "other"]
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(a), pa.int64()), pa.array(a), pa.array(b)], names)
+        yield pa.RecordBatch.from_arrays([pa.array(keys[large]), pa.array(own[large]), pa.nulls(large.sum(), pa.int64())], names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, own = np.empty(0, np.int64), np.empty(0, np.int64)
+        for b in batches:
+            keys, own = np.concatenate((keys, b.column(0).to_numpy())), np.concatenate((own, b.column(1).to_numpy()))
+            if len(keys):
+                # The last bucket may go on in the next batch; of a large one, enough members stay to tell that it is large.
+                end = np.searchsorted(keys, keys[-1])
+                done = end if len(keys) - end <= 2 * LARGE + 1 else len(keys) - LARGE - 1
+                if done:
+                    yield from result(keys[:done], own[:done])
+                keys, own = keys[done:], own[done:]
+        if len(keys):
+            yield from result(keys, own)
+    return run
+
+
 def _close(a: str, b: str, bits: int) -> Column:
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= bits
 
@@ -137,22 +174,25 @@ def _close(a: str, b: str, bits: int) -> Column:
 def fingerprint_components(prints: DataFrame, bits: int = MAX_BITS) -> DataFrame:
     """``(node, component)`` of distinct fingerprints ``fp`` with a link of at most ``bits`` differing bits.
 
-    Pairs within a bucket of one key are never listed whole. In some rounds
-    every member is compared with one member that the round picks, which joins
+    Most buckets of one key hold a few fingerprints that met by chance; they are compared
+    where they lie, and only close pairs go on. Pairs within a large bucket are never listed whole.
+    In some rounds every member is compared with one member that the round picks, which joins
     nearly all of a large group. Then members of different components
     are compared, so a bucket that is one component already costs nothing more.
     """
     if bits > MAX_BITS:
         raise ValueError(f"the keys find pairs within {MAX_BITS} bits")
     keyed = prints.mapInArrow(_keys, "key long, fp long")
-    shared = keyed.groupBy("key").agg(F.min("fp").alias("_least"), F.max("fp").alias("_most")).where("_least < _most").select("key")
-    members = materialize(keyed.join(shared, "key")).withColumn("c", F.col("fp"))
-    edges = None
+    compared = stored(keyed.repartition("key").sortWithinPartitions("key").mapInArrow(_compared(bits), "key long, fp long, other long"))
+    edges = compared.where("key IS NULL").select(F.col("fp").alias("src"), F.col("other").alias("dst")).distinct()
+    members = compared.where("key IS NOT NULL").select("key", "fp", F.col("fp").alias("c"))
+    if members.isEmpty():
+        return connected_components(edges)
     for turn in range(ROUNDS):
         picked = members.groupBy("key").agg(F.min(F.struct(F.xxhash64(F.lit(turn), "fp").alias("draw"), "fp", "c")).alias("hub"))
         found = (members.join(picked, "key").where((F.col("c") != F.col("hub.c")) & _close("fp", "hub.fp", bits))
                  .select(F.col("fp").alias("src"), F.col("hub.fp").alias("dst")).distinct())
-        edges = stored(found if edges is None else edges.unionByName(found))
+        edges = stored(edges.unionByName(found))
         joined = connected_components(edges).withColumnRenamed("node", "fp")
         placed = members.select("key", "fp").join(joined, "fp", "left").select("key", "fp", F.coalesce("component", "fp").alias("c"))
         open_ = placed.groupBy("key").agg(F.min("c").alias("_lo"), F.max("c").alias("_hi")).where("_lo < _hi").select("key")
