@@ -43,6 +43,15 @@ def test_several_runs_store_the_same_catalog_as_one(spark, tmp_path):
     assert ingest.batch_changes(spark, parts, 3).isEmpty()
 
 
+def test_a_first_run_takes_all_chains_without_looking_for_them(spark, tmp_path, monkeypatch):
+    looked, find = [], ingest._touched_chains
+    monkeypatch.setattr(ingest, "_touched_chains", lambda *tables: looked.append(1) or find(*tables))
+    portal_ids = spark.createDataFrame([(10,), (20,)], "portal_id bigint")
+    for n, rows in enumerate((RECORDS[:3], RECORDS[3:])):
+        ingest.ingest_dataset_batch(spark.createDataFrame(rows, DATASET_RECORD), portal_ids, str(tmp_path), n)
+        assert len(looked) == n
+
+
 def test_earlier_greater_counts_with_a_hot_group(spark):
     draw = random.Random(5)
     rows = [("hot" if i % 3 else f"g{i % 7}", i, draw.randrange(60)) for i in range(400)]
