@@ -26,6 +26,19 @@ def labels(spark, rows=((1, 1, 0), (1, 0, 0), (2, None, 0), (None, 1, None), (5,
     return spark.createDataFrame(list(rows), LABELS)
 
 
+def test_word_memory_is_bounded_and_keeps_words_in_use():
+    memory, encoded = packing.WordIds(packing.default_tokenizer(), most=20), Counter()
+    encode = memory._encoded
+    memory._encoded = lambda word: encoded.update([word]) or encode(word)
+    for i in range(500):
+        text = f"common x{i}"
+        assert memory.of(text) == encode("common") + encode(f"x{i}")
+        assert len(memory) + len(memory.before) <= 40
+    assert encoded["common"] == 1
+    # Without an argument it must not grow to hundreds of megabytes in each worker.
+    assert packing.word_ids(packing.default_tokenizer()).most <= 1 << 18
+
+
 def test_hilbert_curve_visits_every_cell_in_unit_steps(spark):
     for n, bits in ((2, 3), (3, 2), (3, 1)):
         cells = [F.shiftright("id", bits * i).bitwiseAND(F.lit((1 << bits) - 1)) for i in range(n)]

@@ -29,14 +29,16 @@ class WordIds(dict):
 
     The tokenizer never joins text across white space, so a word has the same
     ids everywhere and is encoded once per process. Letters and a closing mark
-    are apart for it too, so plain words share the entry of their letters. The
-    memory is emptied when it holds ``most`` words.
+    are apart for it too, so plain words share the entry of their letters.
+
+    A process outlives its task, and with it this memory. So words met since it
+    last held ``most`` are kept, and those that were in use before that; older ones go.
     """
 
-    def __init__(self, path: str, most: int = 2_000_000):
+    def __init__(self, path: str, most: int = 1 << 18):
         from tokenizers import Tokenizer
         super().__init__()
-        self.tokenizer, self.most = Tokenizer.from_file(path), most
+        self.tokenizer, self.most, self.before = Tokenizer.from_file(path), most, {}
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
     def _encoded(self, word: str) -> bytes:
@@ -44,7 +46,11 @@ class WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.most:
+            self.before = dict(self)
             self.clear()
+        if word in self.before:
+            self[word] = self.before[word]
+            return self[word]
         low = word.lower() if word.isascii() else word
         plain = PLAIN.fullmatch(low)
         if plain and plain[2]:
