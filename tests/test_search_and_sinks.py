@@ -92,6 +92,18 @@ def test_vectors_weight_parts_and_null_description(spark):
                        ("d1", "run", 9, "C")}
 
 
+def test_words_get_their_lexemes_without_a_shuffle(spark):
+    texts = spark.createDataFrame([(str(i), "Rivers", "", "", t) for i, t in enumerate(["3 boats", "İ 2nd ² running", "", None])],
+                                  "identifier string, title string, keywords string, themes string, description string").coalesce(1)
+    found = search.document_vectors(texts)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in search.lexeme_entries(texts)._jdf.queryExecution().executedPlan().toString()
+    vectors = {r["identifier"]: r["vector"] and [(v["lexeme"], v["pos"]) for v in r["vector"]] for r in found.collect()}
+    assert vectors["0"] == [("river", 1), ("3", 2), ("boat", 3)]
+    assert [x for x in vectors["1"] if x[0] in ("2nd", "²", "run")] == [("2nd", 3), ("²", 4), ("run", 5)]
+    assert vectors["2"] == [("river", 1)] and vectors["3"] is None
+
+
 def test_search_vectors_over_small_catalog(spark):
     vectors = search.search_vectors(small_catalog(spark))
     by_doc = {(r["portal"], r["identifier"]): r["vector"] for r in vectors.collect()}

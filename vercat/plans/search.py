@@ -8,8 +8,8 @@ Concatenation shifts each part's positions by the largest position kept
 before it. A null description makes the whole vector null.
 
 Tokenizing, stop words and position arithmetic run as JVM array functions.
-Only the distinct vocabulary goes through the Python stemmer, and lexemes are
-joined back on the word. Queries are matched per distinct term set (many
+The Python stemmer gets each distinct word once per batch of documents, or once in
+all where words are counted and joined with their lexemes. Queries are matched per distinct term set (many
 requests repeat a query), in cells of documents by term sets
 (``operators/term_sets.py``).
 """
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vercat.functions.stem import STOP_WORDS, stem_series
+from vercat.functions.stem import STOP_WORDS, stem_arrays, stem_series
 from vercat.operators.term_sets import best_matches, label_counts
 from vercat.plans.catalog import Catalog
 from vercat.plans.views import latest_winners
@@ -32,11 +32,13 @@ NO_DIGIT = r"^\P{N}+$"
 # Score of one occurrence of a term, by the weight of the part it occurs in.
 WEIGHT_SCORES = {"A": 10, "B": 4, "C": 2, "D": 1}
 
-VECTOR_ENTRY = "struct<lexeme:string,pos:int,weight:string>"
+TOKENS = "array<struct<word:string,pos:int,weight:string>>"
 
 
 # Snowball English stems of a batch of distinct lower-case words.
 stem_words = F.pandas_udf(stem_series, T.StringType())
+# The same for the words of whole documents; null words stay null.
+stem_lists = F.arrow_udf(stem_arrays, T.ArrayType(T.StringType()))
 
 
 def is_stop_word(word: Column) -> Column:
@@ -81,24 +83,28 @@ def document_text(cat: Catalog) -> DataFrame:
                     F.coalesce("themes", F.lit("")).alias("themes"), "description"))
 
 
-def token_entries(texts: DataFrame) -> DataFrame:
-    """``identifier, word, pos, weight`` for every kept word of every document.
+def with_tokens(texts: DataFrame) -> DataFrame:
+    """``identifier, tokens``: each document's kept words in order, as ``array<struct<word, pos, weight>>``.
 
     ``texts`` holds ``identifier, title, keywords, themes, description``.
-    Documents with a null description give no rows (their vector is null).
+    Documents with a null description have null tokens (their vector is null).
     """
     t = _kept(words(F.col("title")), F.lit(0), "A")
-    staged = (texts.where(F.col("description").isNotNull())
-              .select("identifier", "keywords", "themes", "description", t.alias("_t")))
+    staged = texts.select("identifier", "keywords", "themes", "description", t.alias("_t"))
     staged = staged.withColumn("_m", _last_pos(F.col("_t"), F.lit(0)))
     staged = staged.withColumn("_k", _kept(words(F.col("keywords")), F.col("_m"), "A"))
     staged = staged.withColumn("_m", _last_pos(F.col("_k"), F.col("_m")))
     staged = staged.withColumn("_h", _kept(words(F.col("themes")), F.col("_m"), "D"))
     staged = staged.withColumn("_m", _last_pos(F.col("_h"), F.col("_m")))
     staged = staged.withColumn("_d", _kept(words(F.col("description")), F.col("_m"), "C"))
-    empty = F.array().cast("array<struct<word:string,pos:int,weight:string>>")
+    empty = F.array().cast(TOKENS)
     entries = F.concat(*[F.coalesce(F.col(c), empty) for c in ("_t", "_k", "_h", "_d")])
-    return (staged.select("identifier", F.explode(entries).alias("_x"))
+    return staged.select("identifier", F.when(F.col("description").isNotNull(), entries).alias("tokens"))
+
+
+def token_entries(texts: DataFrame) -> DataFrame:
+    """``identifier, word, pos, weight`` for every kept word of every document with a description."""
+    return (with_tokens(texts.where(F.col("description").isNotNull())).select("identifier", F.explode("tokens").alias("_x"))
             .select("identifier", F.col("_x.word").alias("word"), F.col("_x.pos").alias("pos"),
                     F.col("_x.weight").alias("weight")))
 
@@ -110,10 +116,21 @@ def lexicon(word_rows: DataFrame) -> DataFrame:
                         .otherwise(F.col("word")).alias("lexeme"))
 
 
+def document_vectors(texts: DataFrame) -> DataFrame:
+    """``identifier, vector``: each document's lexemes with position and weight, in order of position.
+
+    Words are stemmed where the document lies, each distinct word of a batch once, so no
+    word is shuffled. The vector is null when the description is null.
+    """
+    tokens = with_tokens(texts)
+    stems = stem_lists(F.transform(F.coalesce("tokens", F.array().cast(TOKENS)), lambda t: F.when(t["word"].rlike(NO_DIGIT), t["word"])))
+    return tokens.withColumn("_stems", stems).select("identifier", F.transform("tokens", lambda t, i: F.struct(
+        F.coalesce(F.get("_stems", i), t["word"]).alias("lexeme"), t["pos"].alias("pos"), t["weight"].alias("weight"))).alias("vector"))
+
+
 def lexeme_entries(texts: DataFrame) -> DataFrame:
     """``identifier, lexeme, pos, weight`` for every kept word of every document."""
-    tokens = token_entries(texts)
-    return tokens.join(lexicon(tokens), "word").select("identifier", "lexeme", "pos", "weight")
+    return document_vectors(texts).select("identifier", F.explode("vector").alias("_x")).select("identifier", "_x.lexeme", "_x.pos", "_x.weight")
 
 
 def search_vectors(cat: Catalog) -> DataFrame:
@@ -123,19 +140,9 @@ def search_vectors(cat: Catalog) -> DataFrame:
     position; it is null when the description is null and empty when no word
     is kept.
     """
-    texts = document_text(cat)
-    entries = lexeme_entries(texts)
-    vectors = (entries.groupBy("identifier")
-               .agg(F.sort_array(F.collect_list(F.struct("lexeme", "pos", "weight"))).alias("vector")))
-    per_identifier = (texts.select("identifier", "description")
-                      .join(vectors, "identifier", "left")
-                      .select("identifier",
-                              F.when(F.col("description").isNotNull(),
-                                     F.coalesce("vector", F.array().cast(f"array<{VECTOR_ENTRY}>")))
-                              .alias("vector")))
+    vectors = document_vectors(document_text(cat)).select("identifier", F.sort_array("vector").alias("vector"))
     latest = latest_winners(cat).select("portal", "identifier")
-    ids = cat.version_ids
-    return (latest.join(ids, "identifier").join(per_identifier, "identifier")
+    return (latest.join(cat.version_ids, "identifier").join(vectors, "identifier")
             .select("id", "portal", "identifier", "vector"))
 
 
