@@ -39,6 +39,27 @@ def test_word_memory_is_bounded_and_keeps_words_in_use():
     assert packing.word_ids(packing.default_tokenizer()).most <= 1 << 18
 
 
+def test_new_words_of_a_text_are_encoded_in_one_call():
+    class Counting:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.calls = tokenizer, 0
+
+        def encode(self, *args, **kwargs):
+            self.calls += 1
+            return self.tokenizer.encode(*args, **kwargs)
+
+    # Words made up for the test, with letters, marks and case that a tokenizer may treat in special ways.
+    odd = "İx Σας ΟΔΟΣ don't DON'T can't. it's! a1b2 x_y J̌a ́x é Å ẞ. c'' d'. b.,; <|endoftext|> A<|ENDOFTEXT|>. “Quote.” a\x1cb. q\xa0r. 漢字. 😀."
+    memory = packing.WordIds(packing.default_tokenizer())
+    tokenizer = memory.tokenizer
+    memory.tokenizer = counting = Counting(tokenizer)
+    texts = [" ".join(f"Wörd{'xyzab'[i % 5] * (i // 5 + 1)}{'.,!'[i % 3]}" for i in range(200)), odd, odd.upper(), *odd.split(" ")]
+    found = [np.frombuffer(memory.of(text), memory.dtype).tolist() for text in texts[:1]]
+    assert counting.calls == 1
+    found += [np.frombuffer(memory.of(text), memory.dtype).tolist() for text in texts[1:]]
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_hilbert_curve_visits_every_cell_in_unit_steps(spark):
     for n, bits in ((2, 3), (3, 2), (3, 1)):
         cells = [F.shiftright("id", bits * i).bitwiseAND(F.lit((1 << bits) - 1)) for i in range(n)]

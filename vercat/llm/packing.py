@@ -20,16 +20,22 @@ END = 1
 SEQUENCE = 2048
 FEATURES = 256
 DIMENSIONS = 3
+#: So many words of a text are looked up at a time.
+PIECE = 1 << 14
 SEPARATORS = re.compile("[\x1c-\x1f]")
-PLAIN = re.compile(r"([a-z]+)([.,]?)")
+#: Beyond these letters and signs, lower case can depend on neighbours or on how accents are written.
+CONTEXTUAL = re.compile("[^\0-\u012f\u0131-\u017f\u2010-\u203a\u20ac]")
+#: Marks that close a word, but for the apostrophe, which can begin a token with letters.
+CLOSING = re.compile(r"([!-&(-/:-@\[-`{-~](?<=[a-zß-öø-ÿ].)[!-&(-/:-@\[-`{-~]*)(?!\S)")
 
 
 class WordIds(dict):
     """Token ids of a text's white-space-separated words, as little-endian 16- or 32-bit numbers.
 
     The tokenizer never joins text across white space, so a word has the same
-    ids everywhere and is encoded once per process. Letters and a closing mark
-    are apart for it too, so plain words share the entry of their letters.
+    ids everywhere and is encoded once per process, together with the other new words of its text.
+    Case makes no difference to it, and letters and closing marks are apart, so
+    only lower-case words without these marks are kept.
 
     A process outlives its task, and with it this memory. So words met since it
     last held ``most`` are kept, and those that were in use before that; older ones go.
@@ -40,31 +46,55 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer, self.most, self.before = Tokenizer.from_file(path), most, {}
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.whole = [token.content.lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
 
     def _encoded(self, word: str) -> bytes:
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.dtype).tobytes()
 
-    def __missing__(self, word: str) -> bytes:
+    def _keep(self, word: str, ids: bytes) -> None:
         if len(self) >= self.most:
             self.before = dict(self)
             self.clear()
-        if word in self.before:
-            self[word] = self.before[word]
-            return self[word]
-        low = word.lower() if word.isascii() else word
-        plain = PLAIN.fullmatch(low)
-        if plain and plain[2]:
-            found = self[plain[1]] + self[plain[2]]
-        elif low != word and plain:
-            found = self[low]
-        else:
-            found = self._encoded(word)
-        self[word] = found
-        return found
+        self[word] = ids
 
-    def of(self, text: str) -> bytes:
+    def __missing__(self, word: str) -> bytes:
+        ids = self.before.get(word)
+        if ids is None:
+            ids = self._encoded(word)
+        self._keep(word, ids)
+        return ids
+
+    def _encode_together(self, words: list[str]) -> None:
+        """Keep the ids of new words, told apart by where their tokens begin in the joined text."""
+        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ids, begins = np.array(found.ids, self.dtype).tobytes(), np.array([begin for begin, _ in found.offsets], np.int64)
+        ends = np.cumsum([len(word) + 1 for word in words])
+        at = 0
+        for word, upto in zip(words, (np.searchsorted(np.maximum.accumulate(begins), ends) * self.dtype.itemsize).tolist()):
+            self._keep(word, ids[at:upto])
+            at = upto
+
+    def _words(self, text: str) -> list[str]:
+        low = text.lower()
+        if (text.isascii() or not CONTEXTUAL.search(text)) and not any(token in low for token in self.whole):
+            text = CLOSING.sub(r" \1", low)
         # split() also parts words at four control characters that are no white space to the tokenizer.
-        return b"".join(map(self.__getitem__, text.split(" ") if SEPARATORS.search(text) else text.split()))
+        return text.split(" ") if SEPARATORS.search(text) else text.split()
+
+    def _of_words(self, words: list[str]) -> bytes:
+        found = list(map(self.get, words))
+        gaps = [i for i, ids in enumerate(found) if ids is None]
+        if gaps:
+            new = {words[i] for i in gaps} - self.before.keys()
+            if len(new) > 2:  # fewer are as fast one by one
+                self._encode_together(list(new))
+            for i in gaps:
+                found[i] = self[words[i]]
+        return b"".join(found)
+
+    def of(self, text: str) -> bytes:
+        words = self._words(text)
+        return b"".join([self._of_words(words[i:i + PIECE]) for i in range(0, len(words), PIECE)])
 
 
 @lru_cache(maxsize=2)
