@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from catalog_rows import small_catalog, ts
 
+from vercat.plans import datasets as ds
 from vercat.plans import reports, views
 
 
@@ -116,3 +117,16 @@ def test_portal_ingest_creates_locations_for_later_rows(spark):
     assert got == {1: ("P", "Known", [7.0, 8.0]), 2: (None, "New Place", [1.0, 2.0]),
                    3: (None, "New Place", [1.0, 2.0]), 4: (None, None, [4.0, 5.0]), 6: (None, None, None)}
     assert rows(result["rejects"], "portal_id", "reason") == [(5, "missing_url")]
+
+
+def test_content_of_records_is_sorted_only_to_find_copies(spark):
+    schema = "seq long, " + ", ".join(f"{c} string" for c in ds.CONTENT_COLUMNS)
+    rows = [(seq, None, f"t{seq}", *[None] * (len(ds.CONTENT_COLUMNS) - 2)) for seq in (1, 2, 2, 3, 3, 3, 4)]
+    records = spark.createDataFrame(rows, schema)
+    firsts = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "identifier string, first_seq long")
+    for copied in (None, spark.createDataFrame([(2,), (3,)], "seq long")):
+        found = ds.first_records(records, firsts, copied)
+        assert sorted((r.identifier, r.first_seq, r.portal_dataset_id) for r in found.collect()) == [("a", 1, "t1"), ("b", 2, "t2"), ("c", 3, "t3")]
+    unique = ds.first_records(records.where("seq IN (1, 4)"), firsts, spark.createDataFrame([], "seq long"))
+    plan = unique._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
