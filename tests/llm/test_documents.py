@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import time
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -60,6 +61,28 @@ def test_new_words_of_a_text_are_encoded_in_one_call():
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_new_words_cost_the_same_beside_a_full_memory():
+    memory, full = (packing.WordIds(packing.default_tokenizer()) for _ in range(2))
+    full.before = {f"w{i}": b"" for i in range(memory.most)}
+    seconds = []
+    for words_seen in (memory, full):
+        begin = time.process_time()
+        for i in range(200):
+            words_seen.of(f"a{i}x b{i}x c{i}x")
+        seconds.append(time.process_time() - begin)
+    assert seconds[1] < 5 * seconds[0]
+
+
+def test_texts_taken_together_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(packing, "LETTERS", 30)
+    memory = packing.WordIds(packing.default_tokenizer())
+    # Texts made up for the test: empty ones, one longer than the limit, and a control character inside a word.
+    texts = ["", " Some words. ", "a\x1cb some\tmore", "", "words " * 20, "\n", "some"]
+    expected = [memory.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(ids, memory.dtype).tolist() for ids in memory.of_all(texts)] == expected
+    assert memory.of_all([]) == []
+
+
 def test_hilbert_curve_visits_every_cell_in_unit_steps(spark):
     for n, bits in ((2, 3), (3, 2), (3, 1)):
         cells = [F.shiftright("id", bits * i).bitwiseAND(F.lit((1 << bits) - 1)) for i in range(n)]

@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,12 @@ END = 1
 SEQUENCE = 2048
 FEATURES = 256
 DIMENSIONS = 3
-#: So many words of a text are looked up at a time.
+#: So many new words are encoded in one call.
 PIECE = 1 << 14
-SEPARATORS = re.compile("[\x1c-\x1f]")
+#: Texts are taken together up to so many letters.
+LETTERS = 1 << 22
+#: Python and Arrow part words at these, but they are no white space to the tokenizer.
+SEPARATORS = "[\x1c-\x1f]"
 #: Beyond these letters and signs, lower case can depend on neighbours or on how accents are written.
 CONTEXTUAL = re.compile("[^\0-\u012f\u0131-\u017f\u2010-\u203a\u20ac]")
 #: Marks that close a word, but for the apostrophe, which can begin a token with letters.
@@ -33,7 +38,7 @@ class WordIds(dict):
     """Token ids of a text's white-space-separated words, as little-endian 16- or 32-bit numbers.
 
     The tokenizer never joins text across white space, so a word has the same
-    ids everywhere and is encoded once per process, together with the other new words of its text.
+    ids everywhere and is encoded once per process, together with other new words.
     Case makes no difference to it, and letters and closing marks are apart, so
     only lower-case words without these marks are kept.
 
@@ -57,44 +62,65 @@ class WordIds(dict):
             self.clear()
         self[word] = ids
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self.before.get(word)
-        if ids is None:
-            ids = self._encoded(word)
-        self._keep(word, ids)
-        return ids
-
-    def _encode_together(self, words: list[str]) -> None:
-        """Keep the ids of new words, told apart by where their tokens begin in the joined text."""
+    def _encoded_together(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of each word, told apart by where their tokens begin in the joined text."""
         found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
         ids, begins = np.array(found.ids, self.dtype).tobytes(), np.array([begin for begin, _ in found.offsets], np.int64)
         ends = np.cumsum([len(word) + 1 for word in words])
         at = 0
-        for word, upto in zip(words, (np.searchsorted(np.maximum.accumulate(begins), ends) * self.dtype.itemsize).tolist()):
-            self._keep(word, ids[at:upto])
+        for upto in (np.searchsorted(np.maximum.accumulate(begins), ends) * self.dtype.itemsize).tolist():
+            yield ids[at:upto]
             at = upto
 
-    def _words(self, text: str) -> list[str]:
+    def _parted(self, text: str) -> str:
+        """``text`` in lower case with closing marks apart, where that leaves its ids as they are."""
         low = text.lower()
         if (text.isascii() or not CONTEXTUAL.search(text)) and not any(token in low for token in self.whole):
-            text = CLOSING.sub(r" \1", low)
-        # split() also parts words at four control characters that are no white space to the tokenizer.
-        return text.split(" ") if SEPARATORS.search(text) else text.split()
+            return CLOSING.sub(r" \1", low)
+        return text
 
-    def _of_words(self, words: list[str]) -> bytes:
+    def _of_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each of some distinct words."""
         found = list(map(self.get, words))
         gaps = [i for i, ids in enumerate(found) if ids is None]
-        if gaps:
-            new = {words[i] for i in gaps} - self.before.keys()
-            if len(new) > 2:  # fewer are as fast one by one
-                self._encode_together(list(new))
-            for i in gaps:
-                found[i] = self[words[i]]
-        return b"".join(found)
+        new = []
+        for i in gaps:
+            found[i] = self.before.get(words[i])
+            if found[i] is None:
+                new.append(i)
+        for i in range(0, len(new), PIECE):
+            part = new[i:i + PIECE]
+            own = [words[at] for at in part]
+            # Up to two are as fast one by one.
+            for at, ids in zip(part, self._encoded_together(own) if len(own) > 2 else map(self._encoded, own)):
+                found[at] = ids
+        for i in gaps:
+            self._keep(words[i], found[i])
+        return found
+
+    def _of_few(self, texts: list[str]) -> list[bytes]:
+        parted = pa.array([self._parted(text) for text in texts], pa.large_string())
+        words, odd = pc.utf8_split_whitespace(parted), pc.match_substring_regex(parted, SEPARATORS)
+        if pc.any(odd).as_py():
+            words = pc.if_else(odd, pc.split_pattern(parted, " "), words)
+        places = words.flatten().dictionary_encode()
+        ids = pa.array(self._of_words(places.dictionary.to_pylist()), pa.large_binary()).take(places.indices)
+        data, ends = ids.buffers()[2], np.frombuffer(ids.buffers()[1], np.int64)[words.offsets.to_numpy()].tolist()
+        return [data[begin:end].to_pybytes() if end > begin else b"" for begin, end in zip(ends, ends[1:])]
+
+    def of_all(self, texts: Iterable[str]) -> list[bytes]:
+        """The ids of each text. A word is looked up once for all texts that are taken together."""
+        found, few, letters = [], [], 0
+        for text in texts:
+            if few and letters + len(text) > LETTERS:
+                found += self._of_few(few)
+                few, letters = [], 0
+            few.append(text)
+            letters += len(text)
+        return found + self._of_few(few) if few else found
 
     def of(self, text: str) -> bytes:
-        words = self._words(text)
-        return b"".join([self._of_words(words[i:i + PIECE]) for i in range(0, len(words), PIECE)])
+        return self.of_all([text])[0]
 
 
 @lru_cache(maxsize=2)
@@ -113,16 +139,15 @@ def _tokenised(path: str):
         words, directions = word_ids(path), _projection()
         end = np.array([END], words.dtype).tobytes()
         for batch in batches:
-            ids, places = [], np.zeros((len(batch), DIMENSIONS))
-            for i, text in enumerate(batch["text"]):
-                own = words.of(text or "")
-                ids.append(own + end)
+            found, places = words.of_all(text or "" for text in batch["text"]), np.zeros((len(batch), DIMENSIONS))
+            for i, own in enumerate(found):
                 if own:
                     # A token's feature is its id times an odd number, cut to the feature count.
                     counts = np.bincount((np.frombuffer(own, words.dtype).astype(np.uint32) * np.uint32(0x9E3779B1)) >> np.uint32(24),
                                          minlength=FEATURES)
                     vector = np.sqrt(counts)
                     places[i] = vector @ directions / np.linalg.norm(vector)
+            ids = [own + end for own in found]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids, "n": [len(x) // words.dtype.itemsize for x in ids],
                                 **{f"p{d}": places[:, d] for d in range(DIMENSIONS)}})
     return run
