@@ -52,6 +52,24 @@ def test_a_first_run_takes_all_chains_without_looking_for_them(spark, tmp_path,
         assert len(looked) == n
 
 
+def test_many_new_links_close_all_chains_and_few_only_theirs(spark, tmp_path, monkeypatch):
+    versions = spark.createDataFrame([(f"v{i}", f"d{i // 2}") for i in range(20)], "identifier string, portal_dataset_id string")
+    links = spark.createDataFrame([(f"v{i}", 10) for i in range(20)], "identifier string, portal_id bigint")
+    stored, new = links.where("identifier != 'v1'"), links.where("identifier = 'v1'")
+    members, near, _ = ingest._touched_chains(versions, stored.unionByName(stored), new)
+    assert {r[0] for r in members.collect()} == {r[0] for r in near.collect()} == {"v0", "v1"}
+    members, near, all_links = ingest._touched_chains(versions, new, stored)
+    assert members is None and near.count() == all_links.count() == 20
+
+    portal_ids, periods = spark.createDataFrame([(10,), (20,)], "portal_id bigint"), []
+    for times in (0, ingest.MANY_LINKS):  # none is ever many, then all are
+        monkeypatch.setattr(ingest, "MANY_LINKS", times)
+        for n, rows in enumerate((RECORDS[:3], RECORDS[3:])):
+            ingest.ingest_dataset_batch(spark.createDataFrame(rows, DATASET_RECORD), portal_ids, f"{tmp_path}/{times}", n)
+        periods.append(spark_rows(ingest.read_batches(spark, f"{tmp_path}/{times}", "periods", ingest.PERIOD_SCHEMA)))
+    assert periods[0] == periods[1] and len(periods[0]) > 4
+
+
 def test_earlier_greater_counts_with_a_hot_group(spark):
     draw = random.Random(5)
     rows = [("hot" if i % 3 else f"g{i % 7}", i, draw.randrange(60)) for i in range(400)]
