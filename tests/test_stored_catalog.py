@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import random
+from types import SimpleNamespace
 
-from catalog_rows import RECORDS
+from catalog_rows import LOCATION_FILES, PLATFORMS, PORTALS, RECORDS, SQUARE, record
 from helpers import spark_rows
 
 from vercat.functions import geo
 from vercat.operators.sequence import earlier_greater_counts
+from vercat.plans import places
 from vercat.plans.places import covering_shapes
-from vercat.schemas import DATASET_RECORD
+from vercat.plans.stored import StoredCatalog
+from vercat.schemas import DATASET_RECORD, LOCATION_FILE, PLATFORM_CSV, PORTAL_RECORD
 from vercat.streaming import ingest
 
 from pyspark.sql import functions as F
@@ -70,6 +73,23 @@ def test_many_new_links_close_all_chains_and_few_only_theirs(spark, tmp_path, mo
     assert periods[0] == periods[1] and len(periods[0]) > 4
 
 
+def test_places_look_only_at_datasets_with_a_matching_shape(spark, tmp_path, monkeypatch):
+    looked, latest = [], places.latest_by_modified
+    monkeypatch.setattr(places, "latest_by_modified", lambda cat: looked.append(
+        {r[0] for r in cat.first_records.select("portal_dataset_id").collect()}) or latest(cat))
+    # The newer version of ds-d has no coverage any more.
+    rows = RECORDS + [record(20, "D1", "ds-d", 10, 1, 1, spatial=SQUARE), record(21, "D2", "ds-d", 10, 2, 2)]
+    inside = LOCATION_FILES[0][1].replace("[7, 8]", "[0.5, 0.5]")
+    inputs = SimpleNamespace(
+        dataset_records=spark.createDataFrame(rows, DATASET_RECORD), portals=spark.createDataFrame(PORTALS, PORTAL_RECORD),
+        platform_list=spark.createDataFrame(PLATFORMS, PLATFORM_CSV),
+        location_files=spark.createDataFrame(LOCATION_FILES + [("Inside.geojson", inside)], LOCATION_FILE))
+    ingest.ingest_dataset_batch(inputs.dataset_records, inputs.portals.select("portal_id"), str(tmp_path), 0)
+    found = places.datasets_covering_places(StoredCatalog(str(tmp_path), inputs))
+    assert sorted(map(tuple, found.collect())) == [("Inside.geojson", "A1", "Town", "Title A1"), ("Inside.geojson", "A2", "Town", "Title A2")]
+    assert looked == [{"ds-a", "ds-d"}]
+
+
 def test_earlier_greater_counts_with_a_hot_group(spark):
     draw = random.Random(5)
     rows = [("hot" if i % 3 else f"g{i % 7}", i, draw.randrange(60)) for i in range(400)]

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from vercat.functions import geo
 from vercat.plans.catalog import Catalog
+from vercat.plans.stored import StoredCatalog
 from vercat.plans.views import latest_by_modified
+from vercat.session import materialize, narrow
 
 #: A cell of level n is 2^n degrees wide. The levels run from far below a metre to beyond any valid coordinate.
 LEVELS = range(-20, 31)
@@ -42,20 +44,26 @@ def covering_shapes(points: DataFrame, shapes: DataFrame) -> DataFrame:
     return met.where(geo.polygon_covers(F.col("polygon"), F.array("lon", "lat"))).select("lon", "lat", "shape_key").distinct()
 
 
-def datasets_covering_places(cat: Catalog) -> DataFrame:
+def datasets_covering_places(cat: StoredCatalog) -> DataFrame:
     """``file_name, identifier, name, title``: the current datasets whose coverage includes each location's point.
 
     A point on the outer ring or on the edge of a hole is included. Coverages
-    with a self-crossing ring match nothing.
+    with a self-crossing ring match nothing. Shapes are matched first, and then only
+    datasets with a version of a matching shape are looked at.
     """
     places = cat.locations.where("lon IS NOT NULL AND lat IS NOT NULL").select("file_name", "name", "lon", "lat")
-    valid = cat.coverage_shapes.where("status = 'valid'")
-    shapes = (valid.groupBy("shape_key").agg(F.min_by("coordinates", "first_seq").alias("_c"))
-              .select("shape_key", geo.canonical_multipolygon(F.col("_c")).alias("polygons")))
-    current = latest_by_modified(cat).select("identifier").distinct()
-    titled = (valid.select("identifier", "shape_key").join(current, "identifier", "left_semi")
-              .join(cat.first_records.select("identifier", "title"), "identifier"))
-    return (places.join(covering_shapes(places, shapes), ["lon", "lat"]).join(titled, "shape_key")
+    shapes = cat.coverage_dictionary.where("status = 'valid'").select(
+        "shape_key", geo.canonical_multipolygon(F.col("coordinates")).alias("polygons"))
+    found = materialize(covering_shapes(places, shapes))
+    matching = narrow(materialize(found.select("shape_key").distinct()))
+    covered = materialize(cat.coverage_links.join(matching, "shape_key", "left_semi"))
+    datasets = materialize(cat.first_records.select("identifier", "portal_dataset_id")
+                           .join(narrow(covered.select("identifier")), "identifier", "left_semi").select("portal_dataset_id").distinct())
+    part = cat.restricted(narrow(datasets))
+    current = latest_by_modified(part).select("identifier").distinct()
+    titled = (covered.select("identifier", "shape_key").join(current, "identifier", "left_semi")
+              .join(part.first_records.select("identifier", "title"), "identifier"))
+    return (places.join(found, ["lon", "lat"]).join(titled, "shape_key")
             .select("file_name", "identifier", "name", "title"))
 
 
